@@ -28,13 +28,20 @@ def observed_artists(staged_artists: DataFrame) -> DataFrame:
 
 
 def artist_id_map(dim_artists: DataFrame) -> DataFrame:
-    """One row per artist name: its id and first effective date (a map-side
-    combined aggregate over the dimension)."""
+    """One row per artist name: its id and first effective date, read from a
+    stored dimension (a map-side combined aggregate)."""
     return dim_artists.groupBy("artist_name").agg(
         F.min("artist_id").alias("artist_id"), F.min("effective_date").alias("first_date")
     )
 
 
+def artist_ids(observed: DataFrame) -> DataFrame:
+    """Artist ids straight from observed artists: (artist_name, artist_id,
+    first_date).  The first version of a name is its first staged date, so
+    this equals ``artist_id_map`` of the rebuilt dimension."""
+    return scd2.entity_ids(scd2.ARTISTS, observed)
+
+
 def resolve_artist(children: DataFrame, id_map: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split staged child rows into (resolved rows with ``artist_id``,
     orphans).  The join runs on the artist name; adaptive execution
@@ -67,14 +74,16 @@ def observed_albums(resolved_albums: DataFrame) -> DataFrame:
 
 
 def rebuild_artists(staged_artists: DataFrame, calendar: DataFrame) -> DataFrame:
-    return scd2.rebuild(scd2.ARTISTS, observed_artists(staged_artists), calendar)
+    observed = observed_artists(staged_artists).checkpoint()
+    return scd2.rebuild(scd2.ARTISTS, observed, calendar, artist_ids(observed))
 
 
-def rebuild_tracks(staged_tracks: DataFrame, dim_artists: DataFrame, calendar: DataFrame) -> DataFrame:
-    resolved, _ = resolve_artist(staged_tracks, artist_id_map(dim_artists))
-    return scd2.rebuild(scd2.TRACKS, observed_tracks(resolved), calendar)
+def rebuild_tracks(staged_tracks: DataFrame, ids: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``ids`` is an artist id map (artist_name, artist_id, first_date)."""
+    resolved, _ = resolve_artist(staged_tracks, ids)
+    return scd2.rebuild(scd2.TRACKS, observed_tracks(resolved).checkpoint(), calendar)
 
 
-def rebuild_albums(staged_albums: DataFrame, dim_artists: DataFrame, calendar: DataFrame) -> DataFrame:
-    resolved, _ = resolve_artist(staged_albums, artist_id_map(dim_artists))
-    return scd2.rebuild(scd2.ALBUMS, observed_albums(resolved), calendar)
+def rebuild_albums(staged_albums: DataFrame, ids: DataFrame, calendar: DataFrame) -> DataFrame:
+    resolved, _ = resolve_artist(staged_albums, ids)
+    return scd2.rebuild(scd2.ALBUMS, observed_albums(resolved).checkpoint(), calendar)

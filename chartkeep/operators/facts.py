@@ -1,8 +1,9 @@
 """Daily fact tables: staged rows with surrogate ids in place of names.
 
 Counters in facts are cumulative snapshots; they must never be summed across
-days.  Each dimension id map has one row per key, so the joins never
-multiply rows, also for an artist charted under several tags.
+days.  Every id map has one row per key, so the joins never multiply rows,
+also for an artist charted under several tags.  Adaptive execution picks the
+join strategy from the measured size of each map.
 """
 
 from __future__ import annotations
@@ -11,37 +12,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartkeep import schemas
-from chartkeep.operators.dims import artist_id_map, resolve_artist
+from chartkeep.operators.dims import resolve_artist
 
 
-def _key_ids(dim: DataFrame, entity_id: str, name_col: str) -> DataFrame:
+def key_id_map(dim: DataFrame, entity_id: str, name_col: str) -> DataFrame:
+    """(artist_id, name) -> entity id, read from a stored dimension."""
     return dim.groupBy("artist_id", name_col).agg(F.min(entity_id).alias(entity_id))
 
 
-def load_fact_tracks(staged_tracks: DataFrame, dim_artists: DataFrame, dim_tracks: DataFrame) -> DataFrame:
-    resolved, _ = resolve_artist(staged_tracks, artist_id_map(dim_artists))
-    ids = _key_ids(dim_tracks, "track_id", "track_name").withColumnRenamed("track_name", "name")
-    return resolved.join(ids, ["artist_id", "name"]).select(
-        [f.name for f in schemas.FACT_TRACKS.fields]
-    )
+def load_fact_tracks(staged_tracks: DataFrame, artist_ids: DataFrame, track_ids: DataFrame) -> DataFrame:
+    """``artist_ids``: (artist_name, artist_id, first_date);
+    ``track_ids``: (artist_id, track_name, track_id)."""
+    resolved, _ = resolve_artist(staged_tracks, artist_ids)
+    ids = track_ids.select("artist_id", F.col("track_name").alias("name"), "track_id")
+    return resolved.join(ids, ["artist_id", "name"]).select([f.name for f in schemas.FACT_TRACKS.fields])
 
 
-def load_fact_albums(staged_albums: DataFrame, dim_artists: DataFrame, dim_albums: DataFrame) -> DataFrame:
-    resolved, _ = resolve_artist(staged_albums, artist_id_map(dim_artists))
-    ids = _key_ids(dim_albums, "album_id", "album_name").withColumnRenamed("album_name", "name")
-    return resolved.join(ids, ["artist_id", "name"]).select(
-        [f.name for f in schemas.FACT_ALBUMS.fields]
-    )
+def load_fact_albums(staged_albums: DataFrame, artist_ids: DataFrame, album_ids: DataFrame) -> DataFrame:
+    resolved, _ = resolve_artist(staged_albums, artist_ids)
+    ids = album_ids.select("artist_id", F.col("album_name").alias("name"), "album_id")
+    return resolved.join(ids, ["artist_id", "name"]).select([f.name for f in schemas.FACT_ALBUMS.fields])
 
 
-def load_fact_artists(staged_artists: DataFrame, dim_artists: DataFrame) -> DataFrame:
+def load_fact_artists(staged_artists: DataFrame, artist_ids: DataFrame) -> DataFrame:
     """Daily artist ranking fact: one row per staged (date, name, tag)."""
-    ids = artist_id_map(dim_artists).select(F.col("artist_name").alias("name"), "artist_id")
+    ids = artist_ids.select(F.col("artist_name").alias("name"), "artist_id")
     return staged_artists.join(ids, "name").select(
-        "stats_date",
-        "artist_id",
-        F.col("tag").alias("artist_tag"),
-        "rank",
-        "listeners",
-        "playcount",
+        "stats_date", "artist_id", F.col("tag").alias("artist_tag"), "rank", "listeners", "playcount"
     )

@@ -114,68 +114,99 @@ def _typed_elements(method: Method, items: Column) -> Column:
     return F.transform(items, album)
 
 
+def _once(df: DataFrame, column: str) -> DataFrame:
+    """Pass ``column`` through a one-element explode so it is evaluated once."""
+    others = [c for c in df.columns if c != column]
+    return df.select(*others, F.explode(F.array(F.col(column))).alias(column))
+
+
 def classify(method: Method, responses: DataFrame) -> DataFrame:
     """One row per stored response with its rejection ``reason`` (NULL when it
     is fully usable), a ``usable`` flag for the choice of response, and the
-    parsed ``payload``.  Runs as a narrow projection: no shuffle."""
+    parsed ``payload``.  Runs as narrow projections: no shuffle.
+
+    Each parse result passes through a one-element ``explode``: a generator
+    output is computed once and filters on it cannot be pushed below it, so
+    every body is parsed exactly once however often later expressions and
+    filters refer to the parsed struct.
+    """
+    artist = F.col("artist") if method is not CHART else F.lit(None).cast("string")
+    base = [
+        F.lit(method.name).alias("method"),
+        "response_id",
+        "stats_date",
+        "tag",
+        artist.alias("artist"),
+        "fetched_at",
+        "status",
+        (F.col("status").isNull() | F.col("body").isNull()).alias("__no_body"),
+    ]
+    keep = ["method", "response_id", "stats_date", "tag", "artist", "fetched_at", "status"]
     if method.list_member is None:
-        parsed = parse_envelope(F.col("body"), method.root, method.element)
-        info = parsed[method.root]
-        listeners = digits_to_long(info["stats"]["listeners"])
-        plays = digits_to_long(info["stats"]["playcount"])
-        payload = F.struct(
-            info["name"].alias("response_name"), listeners.alias("listeners"), plays.alias("playcount")
+        parsed = _once(responses.select(*base, parse_envelope(F.col("body"), method.root, method.element).alias("j")), "j")
+        info = F.col("j")[method.root]
+        typed = parsed.select(
+            *keep,
+            "__no_body",
+            is_bad_json(F.col("j")).alias("__bad_json"),
+            F.col("j")["error"].isNotNull().alias("__api_error"),
+            info.isNull().alias("__no_shape"),
+            F.struct(
+                info["name"].alias("response_name"),
+                digits_to_long(info["stats"]["listeners"]).alias("listeners"),
+                digits_to_long(info["stats"]["playcount"]).alias("playcount"),
+            ).alias("payload"),
         )
-        shape_missing = info.isNull()
-        value_bad = listeners.isNull() | plays.isNull()
+        value_bad = F.col("payload.listeners").isNull() | F.col("payload.playcount").isNull()
     else:
         envelope = T.StructType([T.StructField(method.list_member, S)])
-        parsed = parse_envelope(F.col("body"), method.root, envelope)
-        items = _typed_elements(method, list_as_array(parsed[method.root][method.list_member], method.element))
-        payload = items
-        shape_missing = items.isNull()
-        value_bad = F.exists(items, lambda e: ~e["valid"])
+        parsed = _once(responses.select(*base, parse_envelope(F.col("body"), method.root, envelope).alias("j")), "j")
+        lists = parsed.select(
+            *keep,
+            "__no_body",
+            is_bad_json(F.col("j")).alias("__bad_json"),
+            F.col("j")["error"].isNotNull().alias("__api_error"),
+            list_as_array(F.col("j")[method.root][method.list_member], method.element).alias("__items"),
+        )
+        lists = _once(lists, "__items")
+        typed = lists.select(
+            *keep,
+            "__no_body",
+            "__bad_json",
+            "__api_error",
+            F.col("__items").isNull().alias("__no_shape"),
+            _typed_elements(method, F.col("__items")).alias("payload"),
+        )
+        value_bad = F.exists(F.col("payload"), lambda e: ~e["valid"])
 
     reason = (
-        F.when(F.col("status").isNull() | F.col("body").isNull(), F.lit("no_body"))
+        F.when(F.col("__no_body"), F.lit("no_body"))
         .when(F.col("status") != 200, F.lit("http_error"))
-        .when(is_bad_json(parsed), F.lit("bad_json"))
-        .when(parsed["error"].isNotNull(), F.lit("api_error"))
-        .when(shape_missing, F.lit("bad_shape"))
+        .when(F.col("__bad_json"), F.lit("bad_json"))
+        .when(F.col("__api_error"), F.lit("api_error"))
+        .when(F.col("__no_shape"), F.lit("bad_shape"))
         .when(value_bad, F.lit("bad_value"))
     )
-    usable_reasons = ["bad_value"] if method.list_member is not None else []
-    artist = F.col("artist") if method is not CHART else F.lit(None).cast("string")
-    return (
-        responses.select(
-            F.lit(method.name).alias("method"),
-            "response_id",
-            "stats_date",
-            "tag",
-            artist.alias("artist"),
-            "fetched_at",
-            "status",
-            reason.alias("reason"),
-            payload.alias("payload"),
-        )
-        .withColumn(
-            "usable",
-            F.col("reason").isNull() | F.col("reason").isin(usable_reasons) if usable_reasons else F.col("reason").isNull(),
-        )
-    )
+    out = typed.select(*keep, reason.alias("reason"), "payload")
+    if method.list_member is not None:
+        usable = F.col("reason").isNull() | (F.col("reason") == "bad_value")
+    else:
+        usable = F.col("reason").isNull()
+    return out.withColumn("usable", usable)
 
 
 def choose_per_request(method: Method, classified: DataFrame) -> DataFrame:
     """The response each request uses: among usable responses of the same
     request, the latest ``fetched_at``, ties to the larger ``response_id``.
 
-    A grouped ``max_by`` is combined map-side before the shuffle, so repeated
-    deliveries and retries of a request collapse early.
+    The usable test sits inside the ordering of a grouped ``max_by`` (NULL
+    orderings are skipped), so no filter on parsed values is pushed towards
+    the scan, and repeated deliveries and retries collapse map-side.
     """
-    order = F.struct("fetched_at", "response_id")
+    order = F.when(F.col("usable"), F.struct("fetched_at", "response_id"))
     return (
-        classified.where("usable")
-        .groupBy(*method.request_key)
+        classified.groupBy(*method.request_key)
         .agg(F.max_by(F.struct("response_id", "payload"), order).alias("chosen"))
+        .where(F.col("chosen.response_id").isNotNull())
         .select(*method.request_key, "chosen.response_id", "chosen.payload")
     )

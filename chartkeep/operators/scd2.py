@@ -117,18 +117,21 @@ def _observed_columns(spec: DimSpec) -> list[str]:
 
 
 def entity_ids(spec: DimSpec, observed: DataFrame, start: int = 0) -> DataFrame:
-    """Dense entity ids by (first observed date, entity key)."""
-    first = observed.groupBy(*spec.id_key).agg(F.min("effective_date").alias("__first"))
-    ids = assign_dense_ids(first, ["__first", *spec.id_key], spec.entity_id, start=start)
-    return ids.drop("__first")
+    """Dense entity ids by (first observed date, entity key), with that
+    ``first_date``: one row per entity."""
+    first = observed.groupBy(*spec.id_key).agg(F.min("effective_date").alias("first_date"))
+    return assign_dense_ids(first, ["first_date", *spec.id_key], spec.entity_id, start=start)
 
 
-def rebuild(spec: DimSpec, observed: DataFrame, calendar: DataFrame) -> DataFrame:
+def rebuild(spec: DimSpec, observed: DataFrame, calendar: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """All versions of a dimension over the whole history.
 
     ``observed`` holds one row per key and run date it was staged, with the
-    columns of ``_observed_columns`` (the staged date as ``effective_date``).
-    ``calendar`` is the run calendar (``run_date``, ``run_seq``).
+    columns of ``_observed_columns`` (the staged date as ``effective_date``);
+    pass it checkpointed when it is expensive to recompute, since the id
+    assignment reads it more than once.  ``calendar`` is the run calendar
+    (``run_date``, ``run_seq``).  ``ids`` are the entity ids from
+    ``entity_ids`` if the caller has them already.
     """
     observed = observed.select(*_observed_columns(spec))
     # The calendar has one row per day: broadcasting it is bounded.
@@ -140,9 +143,10 @@ def rebuild(spec: DimSpec, observed: DataFrame, calendar: DataFrame) -> DataFram
         "left",
     )
 
-    ids = entity_ids(spec, observed)
+    if ids is None:
+        ids = entity_ids(spec, observed)
     staged = (
-        observed.join(ids, list(spec.id_key))
+        observed.join(ids.select(*spec.id_key, spec.entity_id), list(spec.id_key))
         .join(F.broadcast(cal.withColumnRenamed("run_date", "effective_date")), "effective_date")
         .crossJoin(F.broadcast(last_seq))
     )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from chartkeep import schemas
 from chartkeep.functions.text import tag_label, truncate_track_name
 from chartkeep.operators.calendar import final_responses
+from chartkeep.sources.raw import spread_small_scan
 from chartkeep.operators.responses import ALBUMS, ARTIST, CHART, METHODS, TRACKS, choose_per_request, classify
 
 
@@ -29,7 +30,7 @@ def classified_final(method: str, responses: DataFrame, calendar: DataFrame) ->
     cols = ["response_id", "attempt_id", "stats_date", "tag", "fetched_at", "status", "body"]
     if method != "chart":
         cols.insert(4, "artist")
-    return classify(METHODS[method], final_responses(responses.select(*cols), calendar))
+    return classify(METHODS[method], final_responses(spread_small_scan(responses.select(*cols)), calendar))
 
 
 def extract_tag_charts(chart_responses: DataFrame, calendar: DataFrame) -> DataFrame:

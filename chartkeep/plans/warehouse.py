@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chartkeep.operators import dims as dimops
 from chartkeep.operators import facts as factops
+from chartkeep.operators import scd2
 from chartkeep.operators import staging
 from chartkeep.operators.calendar import run_calendar
 from chartkeep.session import apply_conf
@@ -67,33 +68,65 @@ class Warehouse:
 
     # --------------------------------------------------------- dimensions
     @cached_property
-    def dim_artists(self) -> DataFrame:
-        return dimops.rebuild_artists(self.staged_artists, self.calendar)
+    def observed_artists(self) -> DataFrame:
+        return dimops.observed_artists(self.staged_artists).checkpoint()
 
     @cached_property
     def artist_ids(self) -> DataFrame:
-        return dimops.artist_id_map(self.dim_artists)
+        """(artist_name, artist_id, first_date), one row per name."""
+        return dimops.artist_ids(self.observed_artists)
+
+    @cached_property
+    def dim_artists(self) -> DataFrame:
+        return scd2.rebuild(scd2.ARTISTS, self.observed_artists, self.calendar, self.artist_ids)
+
+    def _resolved(self, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return dimops.resolve_artist(staged, self.artist_ids)
+
+    @cached_property
+    def observed_tracks(self) -> DataFrame:
+        return dimops.observed_tracks(self._resolved(self.staged_tracks)[0]).checkpoint()
+
+    @cached_property
+    def track_ids(self) -> DataFrame:
+        return scd2.entity_ids(scd2.TRACKS, self.observed_tracks)
 
     @cached_property
     def dim_tracks(self) -> DataFrame:
-        return dimops.rebuild_tracks(self.staged_tracks, self.dim_artists, self.calendar)
+        return scd2.rebuild(scd2.TRACKS, self.observed_tracks, self.calendar, self.track_ids)
+
+    @cached_property
+    def observed_albums(self) -> DataFrame:
+        return dimops.observed_albums(self._resolved(self.staged_albums)[0]).checkpoint()
+
+    @cached_property
+    def album_ids(self) -> DataFrame:
+        return scd2.entity_ids(scd2.ALBUMS, self.observed_albums)
 
     @cached_property
     def dim_albums(self) -> DataFrame:
-        return dimops.rebuild_albums(self.staged_albums, self.dim_artists, self.calendar)
+        return scd2.rebuild(scd2.ALBUMS, self.observed_albums, self.calendar, self.album_ids)
+
+    @cached_property
+    def orphan_tracks(self) -> DataFrame:
+        return self._resolved(self.staged_tracks)[1]
+
+    @cached_property
+    def orphan_albums(self) -> DataFrame:
+        return self._resolved(self.staged_albums)[1]
 
     # --------------------------------------------------------------- facts
     @cached_property
     def fact_tracks(self) -> DataFrame:
-        return factops.load_fact_tracks(self.staged_tracks, self.dim_artists, self.dim_tracks)
+        return factops.load_fact_tracks(self.staged_tracks, self.artist_ids, self.track_ids)
 
     @cached_property
     def fact_albums(self) -> DataFrame:
-        return factops.load_fact_albums(self.staged_albums, self.dim_artists, self.dim_albums)
+        return factops.load_fact_albums(self.staged_albums, self.artist_ids, self.album_ids)
 
     @cached_property
     def fact_artists(self) -> DataFrame:
-        return factops.load_fact_artists(self.staged_artists, self.dim_artists)
+        return factops.load_fact_artists(self.staged_artists, self.artist_ids)
 
     def run_dates(self) -> list:
         """The run dates in order (one small row per day)."""
