@@ -105,7 +105,21 @@ ALBUMS = DimSpec(
     schema=schemas.DIM_ALBUMS,
 )
 
-SPECS = {s.name: s for s in (ARTISTS, TRACKS, ALBUMS)}
+# Prototype artist dimension keyed on the name alone, without a tag and with
+# no departure guard: a departure version on every absent run date.
+NAME_ONLY_ARTISTS = DimSpec(
+    name="name_only_artists",
+    key=("artist_name",),
+    entity_id="artist_id",
+    id_key=("artist_name",),
+    counters=(("listeners", "new_listeners"), ("playcount", "new_plays")),
+    ranked=True,
+    appearance="consecutive_times_in_top_50",
+    when_absent="carry_forward",
+    schema=T.StructType([f for f in schemas.DIM_ARTISTS.fields if f.name != "artist_tag"]),
+)
+
+SPECS = {s.name: s for s in (ARTISTS, TRACKS, ALBUMS, NAME_ONLY_ARTISTS)}
 
 
 def _observed_columns(spec: DimSpec) -> list[str]:
@@ -123,7 +137,13 @@ def entity_ids(spec: DimSpec, observed: DataFrame, start: int = 0) -> DataFrame:
     return assign_dense_ids(first, ["first_date", *spec.id_key], spec.entity_id, start=start)
 
 
-def rebuild(spec: DimSpec, observed: DataFrame, calendar: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+def rebuild(
+    spec: DimSpec,
+    observed: DataFrame,
+    calendar: DataFrame,
+    ids: DataFrame | None = None,
+    with_change: bool = False,
+) -> DataFrame:
     """All versions of a dimension over the whole history.
 
     ``observed`` holds one row per key and run date it was staged, with the
@@ -131,12 +151,15 @@ def rebuild(spec: DimSpec, observed: DataFrame, calendar: DataFrame, ids: DataFr
     pass it checkpointed when it is expensive to recompute, since the id
     assignment reads it more than once.  ``calendar`` is the run calendar
     (``run_date``, ``run_seq``).  ``ids`` are the entity ids from
-    ``entity_ids`` if the caller has them already.
+    ``entity_ids`` if the caller has them already.  ``with_change`` adds
+    the change class of each version: 'new' (first version of the key),
+    'repeated' (staged, previous version staged), 'returning' (staged,
+    previous version absent) or 'absent' (departure or carried version).
     """
     observed = observed.select(*_observed_columns(spec))
     # The calendar has one row per day: broadcasting it is bounded.
     cal = calendar.select("run_date", "run_seq")
-    last_seq = calendar.agg(F.max("run_seq").alias("m"))
+    last_seq = max_or(calendar, "run_seq", 0)
     cal_next = cal.join(
         cal.select((F.col("run_seq") - 1).alias("run_seq"), F.col("run_date").alias("next_run_date")),
         "run_seq",
@@ -148,7 +171,6 @@ def rebuild(spec: DimSpec, observed: DataFrame, calendar: DataFrame, ids: DataFr
     staged = (
         observed.join(ids.select(*spec.id_key, spec.entity_id), list(spec.id_key))
         .join(F.broadcast(cal.withColumnRenamed("run_date", "effective_date")), "effective_date")
-        .crossJoin(F.broadcast(last_seq))
     )
 
     w = Window.partitionBy(*spec.key).orderBy("run_seq")
@@ -161,10 +183,11 @@ def rebuild(spec: DimSpec, observed: DataFrame, calendar: DataFrame, ids: DataFr
     if spec.appearance:
         extra[spec.appearance] = F.row_number().over(w).cast("int")
     extra["__next_seq"] = F.lead("run_seq").over(w)
+    extra["__prev_seq"] = F.lag("run_seq").over(w)
     extra["__next_date"] = F.lead("effective_date").over(w)
     staged = staged.withColumns(extra)
 
-    following = F.coalesce(F.col("__next_seq"), F.col("m") + 1)
+    following = F.coalesce(F.col("__next_seq"), F.lit(last_seq + 1))
     if spec.when_absent == "tombstone":
         end_seq = F.when(following > F.col("run_seq") + 1, F.col("run_seq") + 1).otherwise(F.col("run_seq"))
     else:
@@ -189,14 +212,21 @@ def rebuild(spec: DimSpec, observed: DataFrame, calendar: DataFrame, ids: DataFr
     )
     out["expiration_date"] = expiration
     out["last_known"] = F.when(expiration == open_end(), F.lit("Yes")).otherwise(F.lit("No"))
+    out["change"] = (
+        F.when(~is_staged, F.lit("absent"))
+        .when(F.col("__prev_seq").isNull(), F.lit("new"))
+        .when(F.col("__prev_seq") == F.col("run_seq") - 1, F.lit("repeated"))
+        .otherwise(F.lit("returning"))
+    )
     versions = gen.withColumns(out)
     numbered = assign_dense_ids(
-        versions.select(*[c for c in spec.columns if c != "id"]),
+        versions.select(*[c for c in spec.columns if c != "id"], "change"),
         ["effective_date", *spec.key],
         "id",
         start=1,
     )
-    return numbered.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
+    cols = [F.col(f.name).cast(f.dataType) for f in spec.schema.fields]
+    return numbered.select(*cols, "change") if with_change else numbered.select(*cols)
 
 
 def current_versions(spec: DimSpec, prior: DataFrame) -> DataFrame:

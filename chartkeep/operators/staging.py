@@ -61,6 +61,12 @@ def chosen_for_chart_rows(method: str, responses: DataFrame, chart: DataFrame, c
     return chosen.join(_chart_keys(chart), ["stats_date", "tag", "artist"], "left_semi")
 
 
+def used_artist_info(artist_responses: DataFrame, chart: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The artist-info responses staging uses: chosen per request and
+    belonging to a chart row."""
+    return chosen_for_chart_rows("artist", artist_responses, chart, calendar)
+
+
 def stage_artists(artist_responses: DataFrame, chart: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per chart row with a usable artist-info response."""
     chosen = choose_per_request(ARTIST, classified_final("artist", artist_responses, calendar))

@@ -25,10 +25,10 @@ from chartkeep.sources.raw import RawTables
 class Warehouse:
     """Derived tables of the warehouse, computed from the raw tables."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str):
+    def __init__(self, spark: SparkSession, raw_dir: str, paths: dict[str, str] | None = None):
         apply_conf(spark)
         self.spark = spark
-        self.raw = RawTables(spark, raw_dir)
+        self.raw = RawTables(spark, raw_dir, paths)
 
     # ------------------------------------------------------------- inputs
     @cached_property
@@ -76,9 +76,14 @@ class Warehouse:
         """(artist_name, artist_id, first_date), one row per name."""
         return dimops.artist_ids(self.observed_artists)
 
+    @cached_property
+    def dim_artists_changes(self) -> DataFrame:
+        """All versions with their change class, numbered once."""
+        return scd2.rebuild(scd2.ARTISTS, self.observed_artists, self.calendar, self.artist_ids, with_change=True)
+
     @cached_property
     def dim_artists(self) -> DataFrame:
-        return scd2.rebuild(scd2.ARTISTS, self.observed_artists, self.calendar, self.artist_ids)
+        return self.dim_artists_changes.drop("change")
 
     def _resolved(self, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
         return dimops.resolve_artist(staged, self.artist_ids)
@@ -91,9 +96,14 @@ class Warehouse:
     def track_ids(self) -> DataFrame:
         return scd2.entity_ids(scd2.TRACKS, self.observed_tracks)
 
+    @cached_property
+    def dim_tracks_changes(self) -> DataFrame:
+        """All versions with their change class, numbered once."""
+        return scd2.rebuild(scd2.TRACKS, self.observed_tracks, self.calendar, self.track_ids, with_change=True)
+
     @cached_property
     def dim_tracks(self) -> DataFrame:
-        return scd2.rebuild(scd2.TRACKS, self.observed_tracks, self.calendar, self.track_ids)
+        return self.dim_tracks_changes.drop("change")
 
     @cached_property
     def observed_albums(self) -> DataFrame:
@@ -103,9 +113,14 @@ class Warehouse:
     def album_ids(self) -> DataFrame:
         return scd2.entity_ids(scd2.ALBUMS, self.observed_albums)
 
+    @cached_property
+    def dim_albums_changes(self) -> DataFrame:
+        """All versions with their change class, numbered once."""
+        return scd2.rebuild(scd2.ALBUMS, self.observed_albums, self.calendar, self.album_ids, with_change=True)
+
     @cached_property
     def dim_albums(self) -> DataFrame:
-        return scd2.rebuild(scd2.ALBUMS, self.observed_albums, self.calendar, self.album_ids)
+        return self.dim_albums_changes.drop("change")
 
     @cached_property
     def orphan_tracks(self) -> DataFrame:

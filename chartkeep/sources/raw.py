@@ -30,13 +30,17 @@ def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class RawTables:
-    """The raw tables under one base folder."""
+    """The raw tables under one base folder; ``paths`` may place single
+    tables elsewhere (for example responses landed by a stream)."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, paths: dict[str, str] | None = None):
         self.spark = spark
         self.base = base
+        self.paths = dict(paths or {})
 
     def table(self, name: str) -> DataFrame:
+        if name in self.paths:
+            return self.spark.read.schema(schemas.RAW_SCHEMAS[name]).parquet(self.paths[name])
         return read_raw(self.spark, self.base, name)
 
     @property

@@ -60,10 +60,10 @@ def write_partitions(df: DataFrame, path: str, partition_col: str, days: list |
         .parquet(path)
     )
     if days:
-        written = {r[0] for r in df.select(partition_col).distinct().collect()}
+        written = {str(r[0]) for r in df.select(partition_col).distinct().collect()}
         empty = df.drop(partition_col).limit(0)
         for day in days:
-            if day not in written:
+            if str(day) not in written:
                 empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={day}")
 
 
