@@ -14,7 +14,8 @@ def _versions(prefix: str, obs: str, key: list[str], counters: list[str], ranked
     k = ", ".join(key)
     kq = ", ".join(f"k.{c}" for c in key)
     using = ", ".join(key + ["run_seq"])
-    carried = ",\n       ".join(
+    first = counters[0]
+    carried = f"count(o_{first}) OVER wp AS staged_before,\n       " + ",\n       ".join(
         f"last_value(o_{c} IGNORE NULLS) OVER w AS {c},\n"
         f"       last_value(o_{c} IGNORE NULLS) OVER wp AS prev_{c}"
         for c in counters
