@@ -20,8 +20,9 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
-    "emptyValue": '""',
 }
+# Written empty strings stay empty, so the unnamed first header cell is blank.
+_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": ""}
 
 
 def snapshot_rows(staged_artists: DataFrame, tag: str) -> DataFrame:
@@ -51,7 +52,7 @@ def write_snapshots(staged_artists: DataFrame, tag: str, out_dir: str) -> None:
         out.repartition("day")
         .sortWithinPartitions("day", "")
         .write.mode("overwrite")
-        .options(**_CSV_OPTIONS)
+        .options(**_WRITE_OPTIONS)
         .partitionBy("day")
         .csv(out_dir)
     )
