@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartkeep.session import checkpoint_root
@@ -49,16 +49,18 @@ def assign_dense_ids(
         F.spark_partition_id().alias(_PID),
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias(_POS),
     ).checkpoint(eager=True)
-    # One row per partition: bounded by the partition count, safe to broadcast.
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        numbered.groupBy(_PID)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .select(_PID, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    )
+    # One row per partition: the sizes are bounded by the partition count, so
+    # the running offsets are computed on the driver and joined back as a
+    # small local table.
+    sizes = sorted((r[0], r[1]) for r in numbered.groupBy(_PID).agg(F.count(F.lit(1))).collect())
+    offsets, running = [], 0
+    for pid, n in sizes:
+        offsets.append((pid, running))
+        running += n
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], f"{_PID} int, __offset long")
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (
-        numbered.join(F.broadcast(offsets), _PID)
+        numbered.join(F.broadcast(offset_df), _PID)
         .withColumn(id_col, (start_col + F.col("__offset") + F.col(_POS)).cast("long"))
         .drop(_PID, _POS, "__offset")
     )

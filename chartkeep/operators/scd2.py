@@ -239,6 +239,44 @@ def current_versions(spec: DimSpec, prior: DataFrame) -> DataFrame:
     )
 
 
+def _prior_state(spec: DimSpec, prior: DataFrame, observed_day: DataFrame):
+    """What a daily step needs from the stored versions, without aggregating
+    the whole history:
+
+    * the previous run date's partition holds the latest version of every
+      key that can depart or be carried (a still-ranked key was staged on the
+      previous run date; a carried key has a version on every run date);
+    * keys staged today that are not in it (returning after a departure)
+      get their latest version from a semi join of the history with today's
+      keys;
+    * known entity ids are looked up for today's entity keys only;
+    * row ids are ordered by effective date, so the largest row id is in the
+      previous partition.
+    """
+    last_day = prior.agg(F.max("effective_date")).first()[0]
+    if last_day is None:
+        empty = prior.limit(0)
+        known = empty.select(*spec.id_key, F.col(spec.entity_id).alias("__known"))
+        return empty, known, 0, -1
+    last = prior.where(F.col("effective_date") == F.lit(last_day))
+    if spec.when_absent == "tombstone":
+        last = last.where(F.col("current_rank").isNotNull())
+    today_keys = observed_day.select(*spec.key).distinct()
+    others = prior.join(today_keys, list(spec.key), "left_semi").join(
+        last.select(*spec.key), list(spec.key), "left_anti"
+    )
+    old = last.unionByName(current_versions(spec, others))
+    today_ids = observed_day.select(*spec.id_key).distinct()
+    known = (
+        prior.select(*spec.id_key, F.col(spec.entity_id).alias("__known"))
+        .join(today_ids, list(spec.id_key), "left_semi")
+        .dropDuplicates(list(spec.id_key))
+    )
+    max_id = max_or(prior.where(F.col("effective_date") == F.lit(last_day)), "id", 0)
+    max_entity = max_or(prior, spec.entity_id, -1)
+    return old, known, max_id, max_entity
+
+
 def daily_step(
     spec: DimSpec,
     prior: DataFrame,
@@ -256,10 +294,7 @@ def daily_step(
     if not allow_empty and observed_day.isEmpty():
         raise EmptyDayError(f"{spec.name}: no staged rows on {day}; pass allow_empty=True to load it")
     prior = prior.where(F.col("effective_date") < F.lit(day).cast("date")).select(*spec.stored)
-    max_id = max_or(prior, "id", 0)
-    max_entity = max_or(prior, spec.entity_id, -1)
-
-    old = current_versions(spec, prior)
+    old, known, max_id, max_entity = _prior_state(spec, prior, observed_day)
     old_cols = {c: F.col(f"o.{c}") for c in spec.stored if c not in spec.key}
     new = observed_day.alias("n")
     joined = new.join(old.alias("o"), list(spec.key), "full_outer")
@@ -293,7 +328,6 @@ def daily_step(
 
     # Entity ids: known entities keep theirs (looked up by the entity key, so a
     # known artist under a new tag reuses its id); new ones continue above the max.
-    known = old.select(*spec.id_key, F.col(spec.entity_id).alias("__known")).dropDuplicates(list(spec.id_key))
     step = step.join(known, list(spec.id_key), "left")
     fresh = (
         step.where(F.col("__old_entity").isNull() & F.col("__known").isNull())

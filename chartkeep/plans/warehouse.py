@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartkeep import schemas
 from chartkeep.operators import dims as dimops
 from chartkeep.operators import facts as factops
 from chartkeep.operators import scd2
@@ -33,7 +34,10 @@ class Warehouse:
     # ------------------------------------------------------------- inputs
     @cached_property
     def calendar(self) -> DataFrame:
-        return run_calendar(self.raw.run_attempts)
+        """The run calendar, computed once and kept as a small local table:
+        it has one row per day, and every staging plan broadcasts it."""
+        rows = run_calendar(self.raw.run_attempts).collect()
+        return self.spark.createDataFrame(rows, schemas.RUN_CALENDAR)
 
     @cached_property
     def chart(self) -> DataFrame:
