@@ -166,3 +166,97 @@ SELECT name, playcount, listeners, rank, stats_date, artist FROM staged_tracks
 STAGE_ALBUMS_DAILY_SQL = "WITH " + STAGING_CTES + """
 SELECT name, playcount, stats_date, artist FROM staged_albums
 """
+
+# Form-URL encoding in DuckDB: its url_encode writes a space as %20 and keeps
+# '~'; form encoding writes '+' and encodes '~'.
+_FORM = "replace(replace(url_encode({0}), '%20', '+'), '~', '%7E')"
+
+PLAN_API_REQUESTS_SQL = "WITH " + STAGING_CTES + """,
+names AS (SELECT stats_date, name AS artist, count(*) AS n FROM chart GROUP BY ALL),
+methods AS (SELECT * FROM (VALUES ('artist.getinfo'), ('artist.gettoptracks'), ('artist.gettopalbums')) m(method))
+SELECT stats_date, method, artist, """ + _FORM.format("artist") + """ AS request_arg, CAST(n AS BIGINT) AS n_chart_rows
+FROM names, methods
+"""
+
+REQUEST_ARG_CHECK_SQL = """
+WITH pairs AS (
+  SELECT artist, request_arg FROM artist_responses
+  UNION SELECT artist, request_arg FROM track_responses
+  UNION SELECT artist, request_arg FROM album_responses
+)
+SELECT artist, request_arg, """ + _FORM.format("artist") + """ AS expected_arg,
+       request_arg = """ + _FORM.format("artist") + """ AS arg_ok,
+       replace(replace(artist, '&', ''), ' ', '+') AS legacy_arg,
+       replace(replace(artist, '&', ''), ' ', '+') <> """ + _FORM.format("artist") + """ AS legacy_differs
+FROM pairs
+"""
+
+QUARANTINE_REJECTED_RESPONSES_SQL = "WITH " + STAGING_CTES + r""",
+bad_chart AS (
+  SELECT DISTINCT 'chart' AS method, response_id, stats_date, tag, CAST(NULL AS VARCHAR) AS artist, status,
+    CASE WHEN status IS NULL OR body IS NULL THEN 'no_body'
+         WHEN status <> 200 THEN 'http_error'
+         WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'bad_json'
+         WHEN json_exists(j, '$.error') THEN 'api_error'
+         WHEN coalesce(json_type(j, '$.topartists.artist'), '') NOT IN ('ARRAY', 'OBJECT') THEN 'bad_shape'
+         WHEN list_bool_or(list_transform(
+                CASE WHEN json_type(j, '$.topartists.artist') = 'ARRAY' THEN CAST(json_extract(j, '$.topartists.artist') AS JSON[])
+                     ELSE [json_extract(j, '$.topartists.artist')] END,
+                lambda e: json_extract_string(e, '$.name') IS NULL)) THEN 'bad_value'
+    END AS reason
+  FROM chart_parsed
+),
+bad_artist AS (
+  SELECT DISTINCT 'artist' AS method, response_id, stats_date, tag, artist, status,
+    CASE WHEN status IS NULL OR response_id IN (SELECT response_id FROM artist_responses WHERE body IS NULL) THEN 'no_body'
+         WHEN status <> 200 THEN 'http_error'
+         WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'bad_json'
+         WHEN json_exists(j, '$.error') THEN 'api_error'
+         WHEN coalesce(json_type(j, '$.artist'), '') <> 'OBJECT' THEN 'bad_shape'
+         WHEN NOT (coalesce(regexp_full_match(json_extract_string(j, '$.artist.stats.listeners'), '[0-9]+'), FALSE)
+                   AND try_cast(json_extract_string(j, '$.artist.stats.listeners') AS BIGINT) IS NOT NULL
+                   AND coalesce(regexp_full_match(json_extract_string(j, '$.artist.stats.playcount'), '[0-9]+'), FALSE)
+                   AND try_cast(json_extract_string(j, '$.artist.stats.playcount') AS BIGINT) IS NOT NULL) THEN 'bad_value'
+    END AS reason
+  FROM artist_parsed
+),
+bad_list AS (
+  SELECT DISTINCT method, response_id, stats_date, tag, artist, status,
+    CASE WHEN status IS NULL OR no_body THEN 'no_body'
+         WHEN status <> 200 THEN 'http_error'
+         WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'bad_json'
+         WHEN json_exists(j, '$.error') THEN 'api_error'
+         WHEN coalesce(json_type(lst), '') NOT IN ('ARRAY', 'OBJECT') THEN 'bad_shape'
+         WHEN list_bool_or(list_transform(
+                CASE WHEN json_type(lst) = 'ARRAY' THEN CAST(lst AS JSON[]) ELSE [lst] END,
+                lambda e: json_extract_string(e, '$.name') IS NULL
+                  OR NOT coalesce(regexp_full_match(json_extract_string(e, '$.playcount'), '[0-9]+'), FALSE)
+                  OR try_cast(json_extract_string(e, '$.playcount') AS BIGINT) IS NULL
+                  OR (method = 'tracks' AND (
+                        NOT coalesce(regexp_full_match(json_extract_string(e, '$.listeners'), '[0-9]+'), FALSE)
+                        OR try_cast(json_extract_string(e, '$.listeners') AS BIGINT) IS NULL
+                        OR NOT coalesce(regexp_full_match(json_extract_string(e, '$."@attr".rank'), '[0-9]+'), FALSE)
+                        OR try_cast(json_extract_string(e, '$."@attr".rank') AS INTEGER) IS NULL)))) THEN 'bad_value'
+    END AS reason
+  FROM (
+    SELECT 'tracks' AS method, p.*, json_extract(j, '$.toptracks.track') AS lst, r.body IS NULL AS no_body
+    FROM track_parsed p JOIN (SELECT DISTINCT response_id, body FROM track_responses) r USING (response_id)
+    UNION ALL
+    SELECT 'albums', p.*, json_extract(j, '$.topalbums.album'), r.body IS NULL
+    FROM album_parsed p JOIN (SELECT DISTINCT response_id, body FROM album_responses) r USING (response_id)
+  )
+),
+used AS (
+  SELECT 'chart' AS method, stats_date, tag, CAST(NULL AS VARCHAR) AS artist, response_id AS used_id FROM chart_chosen
+  UNION ALL SELECT 'artist', stats_date, tag, artist, response_id FROM artist_chosen
+    WHERE (stats_date, tag, artist) IN (SELECT stats_date, tag, artist FROM chart_keys)
+  UNION ALL SELECT 'tracks', stats_date, tag, artist, response_id FROM track_chosen
+  UNION ALL SELECT 'albums', stats_date, tag, artist, response_id FROM album_chosen
+),
+bad AS (SELECT * FROM bad_chart UNION ALL SELECT * FROM bad_artist UNION ALL SELECT * FROM bad_list)
+SELECT b.method, b.response_id, b.stats_date, b.tag, b.artist, b.status, b.reason,
+       coalesce(u.used_id IS NOT NULL AND u.used_id <> b.response_id, FALSE) AS superseded
+FROM bad b LEFT JOIN used u ON u.method = b.method AND u.stats_date = b.stats_date AND u.tag = b.tag
+  AND u.artist IS NOT DISTINCT FROM b.artist
+WHERE b.reason IS NOT NULL
+"""

@@ -77,3 +77,10 @@ def with_closing_columns(versions: DataFrame, key: list[str], open_end: str = "9
     return versions.withColumn("expiration_date", F.coalesce(nxt, F.lit(open_end).cast("date"))).withColumn(
         "last_known", F.when(nxt.isNull(), F.lit("Yes")).otherwise(F.lit("No"))
     )
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, batch_size: int = 1000) -> None:
+    """Append rows to a relational table over JDBC, matching columns by name
+    (the frame's column names are the insert columns)."""
+    props = {"batchsize": str(batch_size), **(properties or {})}
+    df.write.mode("append").jdbc(url, table, properties=props)
