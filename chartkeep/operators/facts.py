@@ -40,3 +40,22 @@ def load_fact_artists(staged_artists: DataFrame, artist_ids: DataFrame) -> DataF
     return staged_artists.join(ids, "name").select(
         "stats_date", "artist_id", F.col("tag").alias("artist_tag"), "rank", "listeners", "playcount"
     )
+
+
+def fact_tracks_from_observed(observed_tracks: DataFrame, track_ids: DataFrame) -> DataFrame:
+    """Track facts from resolved, observed track rows (artist_id, track_name,
+    counters, current_rank, effective_date) and the track id map."""
+    return observed_tracks.join(track_ids.select("artist_id", "track_name", "track_id"), ["artist_id", "track_name"]).select(
+        F.col("effective_date").alias("stats_date"),
+        "track_id",
+        "artist_id",
+        "playcount",
+        "listeners",
+        F.col("current_rank").alias("rank"),
+    )
+
+
+def fact_albums_from_observed(observed_albums: DataFrame, album_ids: DataFrame) -> DataFrame:
+    return observed_albums.join(album_ids.select("artist_id", "album_name", "album_id"), ["artist_id", "album_name"]).select(
+        F.col("effective_date").alias("stats_date"), "album_id", "artist_id", "playcount"
+    )

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartkeep.functions.json import digits_to_int, digits_to_long, is_bad_json, list_as_array, parse_envelope
+from chartkeep.functions.json import CORRUPT, digits_to_int, digits_to_long, is_bad_json, list_as_array, parse_envelope
 
 S = T.StringType()
 
@@ -159,16 +159,35 @@ def classify(method: Method, responses: DataFrame) -> DataFrame:
         )
         value_bad = F.col("payload.listeners").isNull() | F.col("payload.playcount").isNull()
     else:
-        envelope = T.StructType([T.StructField(method.list_member, S)])
-        parsed = _once(responses.select(*base, parse_envelope(F.col("body"), method.root, envelope).alias("j")), "j")
-        lists = parsed.select(
-            *keep,
-            "__no_body",
-            is_bad_json(F.col("j")).alias("__bad_json"),
-            F.col("j")["error"].isNotNull().alias("__api_error"),
-            list_as_array(F.col("j")[method.root][method.list_member], method.element).alias("__items"),
+        # Common case in one parse: the list read straight into typed elements.
+        # A body that does not fit that schema (a single object instead of an
+        # array, or broken JSON) is flagged by the parser, and only those rows
+        # are parsed again with the list as raw text to tell the cases apart.
+        typed_list = T.StructType([T.StructField(method.list_member, T.ArrayType(method.element))])
+        raw_list = T.StructType([T.StructField(method.list_member, S)])
+        fast = _once(
+            responses.select(*base, "body", parse_envelope(F.col("body"), method.root, typed_list).alias("j")), "j"
+        )
+        misfit = F.col("j").isNotNull() & F.col("j")[CORRUPT].isNotNull()
+        slow = _once(
+            fast.select(
+                *keep, "__no_body", "j", F.when(misfit, parse_envelope(F.col("body"), method.root, raw_list)).alias("s")
+            ),
+            "s",
+        )
+        items = F.when(~misfit, F.col("j")[method.root][method.list_member]).otherwise(
+            list_as_array(F.col("s")[method.root][method.list_member], method.element)
+        )
+        lists = _once(
+            slow.select(
+                *keep,
+                "__no_body",
+                F.when(misfit, is_bad_json(F.col("s"))).otherwise(F.col("j").isNull()).alias("__bad_json"),
+                F.coalesce(F.col("s")["error"], F.col("j")["error"]).isNotNull().alias("__api_error"),
+                items.alias("__items"),
+            ),
+            "__items",
         )
-        lists = _once(lists, "__items")
         typed = lists.select(
             *keep,
             "__no_body",

@@ -137,11 +137,11 @@ class Warehouse:
     # --------------------------------------------------------------- facts
     @cached_property
     def fact_tracks(self) -> DataFrame:
-        return factops.load_fact_tracks(self.staged_tracks, self.artist_ids, self.track_ids)
+        return factops.fact_tracks_from_observed(self.observed_tracks, self.track_ids)
 
     @cached_property
     def fact_albums(self) -> DataFrame:
-        return factops.load_fact_albums(self.staged_albums, self.artist_ids, self.album_ids)
+        return factops.fact_albums_from_observed(self.observed_albums, self.album_ids)
 
     @cached_property
     def fact_artists(self) -> DataFrame:
