@@ -481,3 +481,53 @@ def empty_day_guard(calendar: DataFrame, chart: DataFrame, staged_artists: DataF
         (F.lit(n_enabled) - F.col("present")).cast("long").alias("tags_missing"),
         ((F.col("chart_rows") == 0) | (F.col("staged_artists") == 0)).alias("empty"),
     )
+
+
+# ------------------------------------------------------------ added reports
+
+
+def current_artist_profile(dim_artists: DataFrame, staged_tracks: DataFrame, staged_albums: DataFrame) -> DataFrame:
+    """Current charted artist versions enriched with the artist's most-played
+    track and album on the version's date (the top track and album of the
+    artist dimension)."""
+    current = dim_artists.where((F.col("last_known") == "Yes") & F.col("current_rank").isNotNull())
+    tops = artist_top_track_album(staged_tracks, staged_albums).withColumnsRenamed(
+        {"stats_date": "effective_date", "artist": "artist_name"}
+    )
+    return current.join(tops, ["effective_date", "artist_name"], "left").select(
+        "artist_id",
+        "artist_name",
+        "artist_tag",
+        "current_rank",
+        "max_rank",
+        "playcount",
+        "effective_date",
+        "top_track",
+        "top_track_plays",
+        "top_album",
+        "top_album_plays",
+    )
+
+
+def request_savings(plan: DataFrame) -> DataFrame:
+    """Per run date: per-artist requests if every chart row were fetched
+    (once per chart row and method) against the planned requests (once per
+    distinct name and method)."""
+    return plan.groupBy("stats_date").agg(
+        F.sum("n_chart_rows").cast("long").alias("per_chart_row_requests"),
+        F.count(F.lit(1)).cast("long").alias("planned_requests"),
+        (F.sum("n_chart_rows") - F.count(F.lit(1))).cast("long").alias("saved_requests"),
+    )
+
+
+def number_one_streaks(staged_artists: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per tag label: every unbroken run of consecutive run dates on which one
+    name held rank 1, with its length."""
+    tops = _with_seq(staged_artists.where(F.col("rank") == 1).select("tag", "name", "stats_date"), calendar)
+    w = Window.partitionBy("tag", "name").orderBy("run_seq")
+    runs = tops.withColumn("island", F.col("run_seq") - F.row_number().over(w))
+    return runs.groupBy("tag", "name", "island").agg(
+        F.min("stats_date").alias("first_date"),
+        F.max("stats_date").alias("last_date"),
+        F.count(F.lit(1)).cast("long").alias("days"),
+    ).drop("island")

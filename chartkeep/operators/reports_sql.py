@@ -334,3 +334,31 @@ LEFT JOIN (
   ) WHERE day = (SELECT day FROM d) GROUP BY table_name
 ) c USING (table_name)
 """
+
+CURRENT_ARTIST_PROFILE_SQL = _W + """
+t AS (SELECT stats_date, artist, first(name ORDER BY playcount DESC, rank, name) AS top_track,
+             first(playcount ORDER BY playcount DESC, rank, name) AS top_track_plays FROM staged_tracks GROUP BY ALL),
+a AS (SELECT stats_date, artist, first(name ORDER BY playcount DESC, name) AS top_album,
+             first(playcount ORDER BY playcount DESC, name) AS top_album_plays FROM staged_albums GROUP BY ALL)
+SELECT d.artist_id, d.artist_name, d.artist_tag, d.current_rank, d.max_rank, d.playcount, d.effective_date,
+       t.top_track, t.top_track_plays, a.top_album, a.top_album_plays
+FROM dim_artists d
+LEFT JOIN t ON t.stats_date = d.effective_date AND t.artist = d.artist_name
+LEFT JOIN a ON a.stats_date = d.effective_date AND a.artist = d.artist_name
+WHERE d.last_known = 'Yes' AND d.current_rank IS NOT NULL
+"""
+
+REQUEST_SAVINGS_SQL = _W + """
+x AS (SELECT 1)
+SELECT stats_date, CAST(3 * count(*) AS BIGINT) AS per_chart_row_requests,
+       CAST(3 * count(DISTINCT name) AS BIGINT) AS planned_requests,
+       CAST(3 * (count(*) - count(DISTINCT name)) AS BIGINT) AS saved_requests
+FROM chart GROUP BY stats_date
+"""
+
+NUMBER_ONE_STREAKS_SQL = _W + """
+s AS (SELECT a.tag, a.name, a.stats_date, c.run_seq FROM staged_artists a JOIN calendar c ON c.run_date = a.stats_date WHERE a.rank = 1),
+g AS (SELECT *, run_seq - row_number() OVER (PARTITION BY tag, name ORDER BY run_seq) AS island FROM s)
+SELECT tag, name, min(stats_date) AS first_date, max(stats_date) AS last_date, CAST(count(*) AS BIGINT) AS days
+FROM g GROUP BY tag, name, island
+"""

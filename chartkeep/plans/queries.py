@@ -486,3 +486,20 @@ def compare_csv_snapshots(spark, raw_dir, tag: str | None = None, a=None, b=None
     return snapshots.compare_snapshots(
         snapshots.read_snapshot(spark, out_dir, a), snapshots.read_snapshot(spark, out_dir, b)
     )
+
+
+# ---------------------------------------------------------- added queries
+
+
+def current_artist_profile(spark, raw_dir):
+    wh = _wh(spark, raw_dir)
+    return reports.current_artist_profile(wh.dim_artists, wh.staged_tracks, wh.staged_albums)
+
+
+def request_savings(spark, raw_dir):
+    return reports.request_savings(monitoring.plan_api_requests(_wh(spark, raw_dir).chart))
+
+
+def number_one_streaks(spark, raw_dir):
+    wh = _wh(spark, raw_dir)
+    return reports.number_one_streaks(wh.staged_artists, wh.calendar)
