@@ -37,9 +37,11 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "chart
 
 
 def apply_conf(spark: SparkSession) -> None:
-    """Set the session-level options the jobs need on an existing session."""
+    """Set the session-level options the jobs need on an existing session,
+    and resolve the checkpoint folder (see ``checkpoint_root``)."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    checkpoint_root(spark)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
