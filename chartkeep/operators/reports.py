@@ -531,3 +531,12 @@ def number_one_streaks(staged_artists: DataFrame, calendar: DataFrame) -> DataFr
         F.max("stats_date").alias("last_date"),
         F.count(F.lit(1)).cast("long").alias("days"),
     ).drop("island")
+
+
+def top_n_per_group(df: DataFrame, group: list[str], order: list, n: int, position: str = "rank") -> DataFrame:
+    """The first ``n`` rows of each group in ``order`` (ties must be broken by
+    the order), numbered from 1 in ``position``.  Planned as a group limit
+    applied before and after the shuffle, so any ranked table can feed the
+    warehouse as a chart."""
+    w = Window.partitionBy(*group).orderBy(*order)
+    return df.withColumn(position, F.row_number().over(w).cast("int")).where(F.col(position) <= n)

@@ -22,10 +22,21 @@ RESPONSE_SCHEMA = (
     "fetched_at TIMESTAMP, status INT, body STRING"
 )
 
-# fetch(method, request_arg, tag) -> (status or None, body or None)
+# fetch(method, request_arg, tag, query) -> (status or None, body or None),
+# where query is the request's query string without the API key.
 FetchFn = Callable[[str, str, str], tuple]
 
 
+def request_query(method: F.Column, request_arg: F.Column, tag: F.Column) -> F.Column:
+    """The query string of one request, without the API key (the fetch
+    function appends it): chart requests name the tag, per-artist requests
+    the encoded artist argument."""
+    return F.when(
+        method == F.lit("tag.gettopartists"),
+        F.format_string("method=%s&tag=%s&format=json", method, request_arg),
+    ).otherwise(F.format_string("method=%s&artist=%s&autocorrect=0&format=json", method, request_arg))
+
+
 def tag_chart_requests(chart_tags: DataFrame, day) -> DataFrame:
     """One chart request per enabled tag for run date ``day``."""
     return chart_tags.where(F.col("enabled")).select(
@@ -58,7 +69,7 @@ def fetch_distributed(
                 if wait > 0:
                     time.sleep(wait)
                 last = time.monotonic()
-                status, body = fetch(row.method, row.request_arg, row.tag)
+                status, body = fetch(row.method, row.request_arg, row.tag, row.query)
                 out.append(
                     {
                         "request_key": f"{row.stats_date}|{row.method}|{row.tag}|{row.artist}",
@@ -75,7 +86,9 @@ def fetch_distributed(
             yield pd.DataFrame(out, columns=[c.split()[0] for c in RESPONSE_SCHEMA.split(", ")])
 
     cols = ["stats_date", "method", "tag", "artist", "request_arg"]
-    fetched = requests.select(*cols).distinct().repartition(partitions).mapInPandas(run, RESPONSE_SCHEMA)
+    planned = requests.select(*cols).distinct()
+    planned = planned.withColumn("query", request_query(F.col("method"), F.col("request_arg"), F.col("tag")))
+    fetched = planned.repartition(partitions).mapInPandas(run, RESPONSE_SCHEMA)
     fetched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("stats_date").parquet(
         out_path
     )

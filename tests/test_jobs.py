@@ -60,8 +60,9 @@ def test_fetch_stores_every_response(spark, sf_small, workdir):
     wh = Warehouse(spark, sf_small)
     calls = []
 
-    def fake_fetch(method, arg, tag):
+    def fake_fetch(method, arg, tag, query):
         # made-up responses for the test; no network is used
+        assert query.startswith("method=tag.gettopartists&tag=") and "key" not in query
         calls.append(arg)
         return 200, '{"topartists":{"artist":[]}}'
 
