@@ -15,7 +15,7 @@ Plan shape for every staging table:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartkeep import schemas
@@ -137,7 +137,13 @@ def quarantine(
 ) -> DataFrame:
     """Every unusable (or partly usable) response of the final attempts, once
     per (method, response_id), with its first failing reason and whether
-    staging uses another response for the same request."""
+    staging uses another response for the same request.
+
+    Each body is parsed once: the response a request uses is found with a
+    window over the request's responses (small columns only, no payload),
+    next to the classification itself.
+    """
+    keys = _chart_keys(chart).withColumn("__charted", F.lit(True))
     frames = []
     for method, responses in (
         ("chart", chart_responses),
@@ -146,32 +152,37 @@ def quarantine(
         ("albums", album_responses),
     ):
         m = METHODS[method]
-        classified = classified_final(method, responses, calendar)
+        classified = classified_final(method, responses, calendar).select(
+            "stats_date", "tag", "artist", "response_id", "fetched_at", "status", "reason", "usable"
+        )
+        w = Window.partitionBy(*m.request_key)
+        used = F.max_by(
+            F.when(F.col("usable"), F.col("response_id")), F.when(F.col("usable"), F.struct("fetched_at", "response_id"))
+        ).over(w)
+        bad = (
+            classified.withColumn("used_id", used)
+            .where(F.col("reason").isNotNull())
+            .dropDuplicates(["response_id"])
+        )
         if method == "chart":
-            used = choose_per_request(m, classified)
-        elif method == "artist":
-            used = choose_per_request(m, classified).join(
-                _chart_keys(chart), ["stats_date", "tag", "artist"], "left_semi"
-            )
+            charted = F.lit(True)
         else:
-            used = choose_per_request(m, classified).join(
-                _chart_keys(chart), ["stats_date", "tag", "artist"], "left_semi"
+            bad = bad.join(keys, ["stats_date", "tag", "artist"], "left")
+            charted = F.coalesce(F.col("__charted"), F.lit(False))
+        frames.append(
+            bad.select(
+                F.lit(method).alias("method"),
+                "response_id",
+                "stats_date",
+                "tag",
+                "artist",
+                "status",
+                "reason",
+                (charted & F.col("used_id").isNotNull() & (F.col("used_id") != F.col("response_id"))).alias(
+                    "superseded"
+                ),
             )
-        used = used.select(*m.request_key, F.col("response_id").alias("used_id"))
-        bad = classified.where(F.col("reason").isNotNull()).dropDuplicates(["response_id"])
-        if method == "chart":
-            bad = bad.drop("artist")
-        flagged = bad.join(used, m.request_key, "left").select(
-            F.lit(method).alias("method"),
-            "response_id",
-            "stats_date",
-            "tag",
-            (F.col("artist") if method != "chart" else F.lit(None).cast("string")).alias("artist"),
-            "status",
-            "reason",
-            (F.col("used_id").isNotNull() & (F.col("used_id") != F.col("response_id"))).alias("superseded"),
         )
-        frames.append(flagged)
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
