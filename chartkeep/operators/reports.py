@@ -110,8 +110,8 @@ def tag_chart_overlap(chart: DataFrame) -> DataFrame:
         .groupBy("tag_a", "tag_b")
         .agg(F.count(F.lit(1)).alias("shared"))
     )
-    sa = F.broadcast(sizes.select(F.col("tag").alias("tag_a"), F.col("n").alias("na")))
-    sb = F.broadcast(sizes.select(F.col("tag").alias("tag_b"), F.col("n").alias("nb")))
+    sa = sizes.select(F.col("tag").alias("tag_a"), F.col("n").alias("na"))
+    sb = sizes.select(F.col("tag").alias("tag_b"), F.col("n").alias("nb"))
     return shared.join(sa, "tag_a").join(sb, "tag_b").select(
         "tag_a",
         "tag_b",
@@ -463,7 +463,7 @@ def empty_day_guard(calendar: DataFrame, chart: DataFrame, staged_artists: DataF
     present = (
         chart.select(F.col("stats_date").alias("run_date"), "tag")
         .distinct()
-        .join(F.broadcast(enabled), "tag", "left_semi")
+        .join(enabled, "tag", "left_semi")
         .groupBy("run_date")
         .agg(F.count(F.lit(1)).alias("present"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chartkeep.operators import dims as dimops
 from chartkeep.operators import invariants, monitoring, reports, scd2, staging
+from chartkeep.functions.ids import assign_dense_ids
 from chartkeep.plans import jobs
 from chartkeep.session import scratch_dir
 from chartkeep.sources import snapshots
@@ -262,10 +263,8 @@ def tag_dimension(summary: DataFrame) -> DataFrame:
     """Type 2 tag dimension from the daily tag summary: one version per
     (tag, stats_date), closed by the next version of the tag."""
     first = summary.groupBy("tag").agg(F.min("stats_date").alias("first_date"))
-    # One row per tag label: the unpartitioned numbering window is bounded by
-    # the number of tags.
-    ids = first.select("tag", (F.row_number().over(Window.orderBy("first_date", "tag")) - 1).cast("long").alias("tag_id"))
-    versions = summary.join(F.broadcast(ids), "tag").withColumnRenamed("stats_date", "effective_date")
+    ids = assign_dense_ids(first, ["first_date", "tag"], "tag_id", start=0).select("tag", "tag_id")
+    versions = summary.join(ids, "tag").withColumnRenamed("stats_date", "effective_date")
     w = Window.partitionBy("tag").orderBy("effective_date")
     nxt = F.lead("effective_date").over(w)
     return versions.select(
