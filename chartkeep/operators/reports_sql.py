@@ -362,3 +362,20 @@ g AS (SELECT *, run_seq - row_number() OVER (PARTITION BY tag, name ORDER BY run
 SELECT tag, name, min(stats_date) AS first_date, max(stats_date) AS last_date, CAST(count(*) AS BIGINT) AS days
 FROM g GROUP BY tag, name, island
 """
+
+_BUSIEST_LABEL = "busiest AS (SELECT tag FROM staged_artists GROUP BY tag ORDER BY count(*) DESC, tag LIMIT 1)"
+
+EXPORT_CHART_CSV_SQL = _W + _BUSIEST_LABEL + """
+SELECT CAST(row_number() OVER (PARTITION BY stats_date ORDER BY rank, name) - 1 AS INTEGER) AS _c0,
+       name, listeners, playcount, rank, stats_date
+FROM staged_artists WHERE tag = (SELECT tag FROM busiest)
+"""
+
+COMPARE_CSV_SNAPSHOTS_SQL = _W + _BUSIEST_LABEL + """,
+days AS (SELECT DISTINCT stats_date FROM staged_artists WHERE tag = (SELECT tag FROM busiest) ORDER BY stats_date DESC LIMIT 2),
+snap AS (SELECT * FROM staged_artists WHERE tag = (SELECT tag FROM busiest))
+SELECT y.name, CAST(y.listeners - x.listeners AS BIGINT) AS listeners_diff,
+       CAST(y.playcount - x.playcount AS BIGINT) AS playcount_diff, CAST(y.rank - x.rank AS INTEGER) AS rank_diff
+FROM snap y JOIN snap x ON x.name = y.name
+WHERE y.stats_date = (SELECT max(stats_date) FROM days) AND x.stats_date = (SELECT min(stats_date) FROM days)
+"""

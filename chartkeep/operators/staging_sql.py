@@ -260,3 +260,14 @@ FROM bad b LEFT JOIN used u ON u.method = b.method AND u.stats_date = b.stats_da
   AND u.artist IS NOT DISTINCT FROM b.artist
 WHERE b.reason IS NOT NULL
 """
+
+ARTIST_NAME_MISMATCHES_SQL = "WITH " + STAGING_CTES + r""",
+used AS (
+  SELECT stats_date, tag, artist, json_extract_string(j, '$.artist.name') AS response_name FROM artist_chosen
+  WHERE (stats_date, tag, artist) IN (SELECT stats_date, tag, artist FROM chart_keys)
+)
+SELECT stats_date, tag, artist AS chart_name, response_name,
+       lower(artist) = lower(response_name) AS case_only,
+       regexp_replace(trim(artist), '\s+', ' ', 'g') = regexp_replace(trim(response_name), '\s+', ' ', 'g') AS space_only
+FROM used WHERE response_name IS DISTINCT FROM artist
+"""

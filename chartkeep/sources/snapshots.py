@@ -1,7 +1,7 @@
 """Dated CSV snapshots of one tag's chart.
 
-Each run date becomes one CSV file in its own folder named by the date
-(``stats_date=YYYY-MM-DD/``), in UTF-8, with the header
+Each run date becomes one CSV file named by the date (``YYYY-MM-DD.csv``),
+in UTF-8, with the header
 ``,name,listeners,playcount,rank,stats_date``.  The first, unnamed column
 holds 0-based row positions in rank order.  Values are written unchanged
 (white space kept, all-digit names stay strings) and quoted where CSV needs
@@ -40,8 +40,9 @@ def snapshot_rows(staged_artists: DataFrame, tag: str) -> DataFrame:
     )
 
 
-def write_snapshots(staged_artists: DataFrame, tag: str, out_dir: str) -> None:
-    """Write one CSV file per run date under ``out_dir``."""
+def write_snapshots(staged_artists: DataFrame, tag: str, out_dir: str) -> list[str]:
+    """Write one CSV file per run date under ``out_dir``, named by the date;
+    returns the dates written."""
     rows = snapshot_rows(staged_artists, tag)
     # The first column has an empty header; the date is kept as a data column
     # and copied into the partition column that names the folder.
@@ -56,10 +57,31 @@ def write_snapshots(staged_artists: DataFrame, tag: str, out_dir: str) -> None:
         .partitionBy("day")
         .csv(out_dir)
     )
+    return _name_files_by_date(staged_artists.sparkSession, out_dir)
+
+
+def _name_files_by_date(spark: SparkSession, out_dir: str) -> list[str]:
+    """Spark names its part files itself: move each day's single part file
+    (written just now) to ``<day>.csv`` and drop the folder it came in."""
+    from chartkeep.sources.warehouse import _hadoop_path
+
+    fs, root = _hadoop_path(spark, out_dir)
+    days = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("day=")):
+            continue
+        day = name[len("day="):]
+        parts = [f.getPath() for f in fs.listStatus(status.getPath()) if f.getPath().getName().endswith(".csv")]
+        for part in parts:
+            fs.rename(part, root.suffix(f"/{day}.csv"))
+        fs.delete(status.getPath(), True)
+        days.append(day)
+    return sorted(days)
 
 
 def snapshot_path(out_dir: str, day) -> str:
-    return f"{out_dir.rstrip('/')}/day={day}"
+    return f"{out_dir.rstrip('/')}/{day}.csv"
 
 
 def read_snapshot(spark: SparkSession, out_dir: str, day) -> DataFrame:
@@ -67,12 +89,7 @@ def read_snapshot(spark: SparkSession, out_dir: str, day) -> DataFrame:
 
 
 def read_all_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (
-        spark.read.schema(SNAPSHOT_SCHEMA + ", day DATE")
-        .options(**_CSV_OPTIONS)
-        .csv(out_dir)
-        .drop("day")
-    )
+    return spark.read.schema(SNAPSHOT_SCHEMA).options(**_CSV_OPTIONS).option("pathGlobFilter", "*.csv").csv(out_dir)
 
 
 def compare_snapshots(a: DataFrame, b: DataFrame) -> DataFrame:

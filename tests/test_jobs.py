@@ -50,9 +50,9 @@ def test_csv_snapshots_round_trip(spark, sf_small, workdir):
     want = snapshots.snapshot_rows(wh.staged_artists, tag)
     assert _rows(back) == _rows(want)
     day = wh.run_dates()[0]
-    files = [f for f in os.listdir(snapshots.snapshot_path(workdir, day)) if f.endswith(".csv")]
-    assert len(files) == 1
-    with open(os.path.join(snapshots.snapshot_path(workdir, day), files[0]), encoding="utf-8") as fh:
+    files = sorted(f for f in os.listdir(workdir) if f.endswith(".csv"))
+    assert f"{day}.csv" in files
+    with open(os.path.join(workdir, f"{day}.csv"), encoding="utf-8") as fh:
         assert fh.readline().rstrip("\n") == ",name,listeners,playcount,rank,stats_date"
 
 
