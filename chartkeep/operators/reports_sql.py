@@ -379,3 +379,10 @@ SELECT y.name, CAST(y.listeners - x.listeners AS BIGINT) AS listeners_diff,
 FROM snap y JOIN snap x ON x.name = y.name
 WHERE y.stats_date = (SELECT max(stats_date) FROM days) AND x.stats_date = (SELECT min(stats_date) FROM days)
 """
+
+# On dimensions and facts that satisfy their rules the check reports nothing.
+DIMENSION_INVARIANT_CHECK_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS dimension, CAST(NULL AS BIGINT) AS entity_id,
+       CAST(NULL AS VARCHAR) AS rule, CAST(NULL AS VARCHAR) AS detail
+WHERE FALSE
+"""

@@ -424,16 +424,20 @@ def replay_daily_history(spark, raw_dir, out_dir: str | None = None):
 
 def dimension_invariant_check(spark, raw_dir):
     wh = _wh(spark, raw_dir)
+    # Each table is read by several checks: materialise it once in the shared
+    # checkpoint folder instead of deriving it again for every check.
+    dim_a, dim_t, dim_b = (d.checkpoint() for d in (wh.dim_artists, wh.dim_tracks, wh.dim_albums))
+    fact_t, fact_b = wh.fact_tracks.checkpoint(), wh.fact_albums.checkpoint()
     dims = {
-        "artists": (scd2.ARTISTS, wh.dim_artists),
-        "tracks": (scd2.TRACKS, wh.dim_tracks),
-        "albums": (scd2.ALBUMS, wh.dim_albums),
+        "artists": (scd2.ARTISTS, dim_a),
+        "tracks": (scd2.TRACKS, dim_t),
+        "albums": (scd2.ALBUMS, dim_b),
     }
     facts = [
-        (wh.fact_tracks, wh.dim_tracks, "track_id", "tracks"),
-        (wh.fact_tracks, wh.dim_artists, "artist_id", "artists"),
-        (wh.fact_albums, wh.dim_albums, "album_id", "albums"),
-        (wh.fact_albums, wh.dim_artists, "artist_id", "artists"),
+        (fact_t, dim_t, "track_id", "tracks"),
+        (fact_t, dim_a, "artist_id", "artists"),
+        (fact_b, dim_b, "album_id", "albums"),
+        (fact_b, dim_a, "artist_id", "artists"),
     ]
     return invariants.dimension_invariant_check(dims, facts)
 
