@@ -51,7 +51,7 @@ def assign_dense_ids(
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias(_POS),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     # One row per partition: the sizes are bounded by the partition count, so
-    # the running offsets are computed on the driver and joined back as a
+    # the running offsets are computed on the Spark driver and joined back as a
     # small local table.
     sizes = sorted((r[0], r[1]) for r in numbered.groupBy(_PID).agg(F.count(F.lit(1))).collect())
     offsets, running = [], 0
