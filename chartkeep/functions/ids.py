@@ -6,22 +6,22 @@ partitioned and sorted by the ordering columns, each row gets its position
 inside its partition, the partition sizes (one small row per partition) give
 running offsets, and id = start + offset + position.
 
-The numbered rows are persisted (memory, spilling to disk) before the
-partition sizes are counted, so the counting job and the numbering read one
-materialised layout.  Range bounds are sampled once per plan and kept with its
-partitioner, and rows are sorted on unique keys inside each partition, so a
-partition recomputed after an executor loss gets the same rows in the same
-order, and therefore the same ids.
+The numbered rows are checkpointed to the shared checkpoint folder before the
+partition sizes are counted.  Range bounds are sampled, so the ranged layout
+must be materialised once and reused by both the counting and the numbering;
+a reliable checkpoint survives executor loss and cannot be dropped from a
+cache while the result is still in use.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartkeep.session import checkpoint_root
+
 _PID = "__pid"
 _POS = "__pos"
 
@@ -40,6 +40,7 @@ def assign_dense_ids(
     one-row DataFrame joined beforehand (see ``ids_after``).
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
@@ -49,7 +50,7 @@ def assign_dense_ids(
         "*",
         F.spark_partition_id().alias(_PID),
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias(_POS),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).checkpoint(eager=True)
     # One row per partition: the sizes are bounded by the partition count, so
     # the running offsets are computed on the Spark driver and joined back as a
     # small local table.
