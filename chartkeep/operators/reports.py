@@ -98,17 +98,23 @@ def rank_volatility(staged_artists: DataFrame, calendar: DataFrame) -> DataFrame
 
 def tag_chart_overlap(chart: DataFrame) -> DataFrame:
     """Jaccard overlap of the sets of names ever charted under each pair of
-    tags.  The pair counts come from a self join on the name; adaptive
-    execution splits the join partition of a name that is on many charts."""
-    names = chart.select("tag", "name").distinct()
+    tags.
+
+    Names are first folded by the sorted set of tags they charted under, so
+    every name with the same set adds one weighted contribution instead of
+    its own copy of the pairs; both folds combine map-side, so a name on
+    every chart or a set shared by most names stays one small group.  Each
+    (set, tag_a) row then pairs tag_a only with the later tags of its set,
+    which spreads the pair expansion over rows instead of one task."""
+    names = chart.where(F.col("name").isNotNull()).select("tag", "name").distinct()
     sizes = names.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
-    a = names.select(F.col("tag").alias("tag_a"), "name")
-    b = names.select(F.col("tag").alias("tag_b"), "name")
+    tag_sets = names.groupBy("name").agg(F.array_sort(F.collect_set("tag")).alias("tags"))
+    weighted = tag_sets.groupBy("tags").agg(F.count(F.lit(1)).alias("w"))
     shared = (
-        a.join(b, "name")
-        .where(F.col("tag_a") < F.col("tag_b"))
+        weighted.select(F.explode("tags").alias("tag_a"), "tags", "w")
+        .select("tag_a", F.explode(F.filter("tags", lambda t: t > F.col("tag_a"))).alias("tag_b"), "w")
         .groupBy("tag_a", "tag_b")
-        .agg(F.count(F.lit(1)).alias("shared"))
+        .agg(F.sum("w").alias("shared"))
     )
     sa = sizes.select(F.col("tag").alias("tag_a"), F.col("n").alias("na"))
     sb = sizes.select(F.col("tag").alias("tag_b"), F.col("n").alias("nb"))

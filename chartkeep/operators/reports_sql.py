@@ -65,7 +65,7 @@ GROUP BY b.name, b.tag
 """
 
 TAG_CHART_OVERLAP_SQL = _W + """
-n AS (SELECT DISTINCT tag, name FROM chart),
+n AS (SELECT DISTINCT tag, name FROM chart WHERE name IS NOT NULL),
 sz AS (SELECT tag, count(*) AS k FROM n GROUP BY tag),
 sh AS (SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS shared FROM n a JOIN n b ON a.name = b.name AND a.tag < b.tag GROUP BY ALL)
 SELECT tag_a, tag_b, CAST(shared AS BIGINT) AS shared, shared / (sa.k + sb.k - shared) AS jaccard

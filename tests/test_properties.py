@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chartkeep.operators import dims as dimops
-from chartkeep.operators import invariants, scd2
+from chartkeep.operators import invariants, reports, scd2
 
 DAYS = [dt.date(2026, 6, d) for d in range(1, 6)]
 
@@ -49,3 +49,38 @@ def test_random_histories(spark, rows):
         ).checkpoint()
     replayed = scd2.with_closing(scd2.ARTISTS, stored)
     assert sorted(map(tuple, replayed.collect())) == sorted(map(tuple, rebuilt.collect()))
+
+
+chart_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["Rock", "Pop", "Jazz", "Folk", "rock", "Émo"]),
+        st.sampled_from(["A", "B", "C", "a", "D E", None]),
+    ),
+    max_size=30,
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(chart_rows)
+def test_tag_chart_overlap_matches_brute_force(spark, rows):
+    # Made-up chart rows; one name is put on every tag and some rows repeat.
+    every = [(t, "Everywhere") for t in ["Rock", "Pop", "Jazz", "Folk", "rock", "Émo"]]
+    rows = rows + every + rows[:3]
+    chart = spark.createDataFrame(rows, "tag string, name string")
+    got = {(r.tag_a, r.tag_b): (r.shared, r.jaccard) for r in reports.tag_chart_overlap(chart).collect()}
+
+    sets = {}
+    for tag, name in rows:
+        if name is not None:
+            sets.setdefault(tag, set()).add(name)
+    want = {}
+    for a in sets:
+        for b in sets:
+            if a < b:
+                shared = len(sets[a] & sets[b])
+                if shared:
+                    want[(a, b)] = (shared, shared / len(sets[a] | sets[b]))
+    assert set(got) == set(want)
+    for k, (shared, jac) in want.items():
+        assert got[k][0] == shared
+        assert abs(got[k][1] - jac) < 1e-12
