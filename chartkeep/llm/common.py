@@ -48,6 +48,32 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+def map_columns(
+    df: DataFrame, inputs: Sequence[str], make: Callable[[], Callable[..., list]], name: str, kind: str
+) -> DataFrame:
+    """Add a column (or replace one of that name) worked out in Python from
+    the ``inputs``.  The other columns pass through as they are.
+
+    ``make`` runs once per task and returns a function from lists, one for
+    each input, to the list of new values.
+    """
+    from pyspark.sql.pandas.types import to_arrow_type
+    from pyspark.sql.types import StructType, _parse_datatype_string
+
+    new_type = _parse_datatype_string(kind)
+    kept = [c for c in df.columns if c != name]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = make()
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                piece = batch.slice(start, 500)
+                values = pa.array(step(*[piece.column(c).to_pylist() for c in inputs]), to_arrow_type(new_type))
+                yield pa.RecordBatch.from_arrays([*[piece.column(c) for c in kept], values], names=[*kept, name])
+
+    return df.mapInArrow(run, StructType([df.schema[c] for c in kept]).add(name, new_type))
+
+
 def span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """Counts of the ``known`` spans by kind, the SHA-256 of their list, and
     the list of all ``spans``, as text."""
