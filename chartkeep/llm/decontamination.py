@@ -11,13 +11,15 @@ from __future__ import annotations
 import heapq
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartkeep.llm.common import id_and_text, map_batches, read_table
+from chartkeep.llm.common import id_and_text, map_batches, map_columns, read_table
 
 _WORD = re.compile(r"\w+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so that powers never vanish
@@ -114,6 +116,16 @@ def tile(text: np.ndarray, item: np.ndarray, seeds: list[tuple[int, int]], least
     return tiles
 
 
+def _indexes(benchmark: DataFrame, seed: int, block_bytes: int) -> Iterator[Broadcast]:
+    """The items in blocks of bounded size, each sent to the tasks in turn."""
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null").distinct()
+    blocks = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes))
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        index = TileIndex(sorted(((r[0], r[1]) for r in part.collect()), key=str), seed)
+        yield benchmark.sparkSession.sparkContext.broadcast(index)
+
+
 def contaminated(
     docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8, seed: int = 5, block_bytes: int = 32 << 20
 ) -> DataFrame:
@@ -128,14 +140,8 @@ def contaminated(
     are not searched.  Repeated documents and rows without an id are matched
     like any other; repeated items count once.  Empty tables give no rows.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null").distinct()
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(1, -(-total // block_bytes))
     rows, out = id_and_text(docs), None
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = TileIndex(sorted(((r[0], r[1]) for r in part.collect()), key=str), seed)
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+    for shared in _indexes(benchmark, seed, block_bytes):
 
         def make(shared=shared):
             own = shared.value
@@ -157,6 +163,21 @@ def contaminated(
     return out
 
 
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8, seed: int = 5, block_bytes: int = 32 << 20
+) -> DataFrame:
+    """The documents that contain no benchmark item (see ``contaminated``),
+    with all their columns."""
+    name = "leaks" + "_" * len(max(docs.columns, key=len))  # a name that no column has
+    for shared in _indexes(benchmark, seed, block_bytes):
+
+        def make(shared=shared):
+            return lambda texts: [any(m[1] >= coverage for m in shared.value.matches(t or "")) for t in texts]
+
+        docs = map_columns(docs, ["text"], make, name, "boolean").where(~F.col(name)).drop(name)
+    return docs
+
+
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Documents that contain at least 80 % of a benchmark item."""
     return contaminated(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))

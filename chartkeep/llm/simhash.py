@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartkeep.llm.common import id_and_text, map_batches, read_table
+from chartkeep.llm.common import id_and_text, map_batches, map_columns, read_table
 from chartkeep.llm.components import connected_components
 from chartkeep.session import checkpoint_root
 
@@ -145,6 +145,34 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """The documents with one of each near-duplicate group left, the one with
+    the smallest id, and with all their columns.
+
+    Of rows that repeat both id and fingerprint, one stays.  Rows without an id
+    go if their group has a row with one.
+    """
+    name = "fingerprint" + "_" * len(max(docs.columns, key=len))  # a name that no column has
+    found = near_duplicates(docs, shingle, max_bits).withColumnRenamed("fingerprint", name)
+    counted = found.groupBy("doc_id", name).agg(F.first("component_id").alias("component_id"), F.count(F.lit(1)).alias("n")).checkpoint()
+    gone = counted.where("component_id is not null and not doc_id <=> component_id")
+    repeated = counted.where("n > 1").select("doc_id", name)
+
+    def make():
+        return lambda texts: [fingerprint(text or "", shingle) for text in texts]
+
+    marked = map_columns(docs, ["text"], make, name, "long")
+
+    def match(other: DataFrame):
+        return marked["doc_id"].eqNullSafe(other["doc_id"]) & (marked[name] == other[name])
+
+    kept = marked.join(gone, match(gone), "left_anti")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, match(repeated), "left_semi").dropDuplicates(["doc_id", name])
+        kept = kept.join(repeated, match(repeated), "left_anti").unionByName(once)
+    return kept.select(*docs.columns)
+
+
 def simhash_components(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, two bits."""
     found = near_duplicates(read_table(spark, base, "documents"), 3, 2)

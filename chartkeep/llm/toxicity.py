@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartkeep.llm.common import id_and_text, map_batches, read_table
+from chartkeep.llm.common import id_and_text, map_batches, map_columns, read_table
 from chartkeep.session import checkpoint_root
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -297,6 +297,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_batches(id_and_text(docs), make, f"doc_id long, score double, spans array<{span}>")
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The documents that score below the threshold, with all their columns.
+    Null and empty texts are scored like a text without any telling word."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    name = "score" + "_" * len(max(docs.columns, key=len))  # a name that no column has
+
+    def make():
+        score = shared.value.scorer()
+        return lambda texts: [score(text or "")[0] for text in texts]
+
+    return map_columns(docs, ["text"], make, name, "double").where(F.col(name) < threshold).drop(name)
+
+
 def held_out(doc_id) -> object:
     """Whether a document is kept for testing: a fifth of the ids."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
