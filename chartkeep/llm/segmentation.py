@@ -97,15 +97,13 @@ class Lattices:
 
     def __init__(self, pieces: Pieces, units: list[str]):
         units = sorted(set(units), key=len, reverse=True)
-        self.pieces, self.width = pieces, pieces.longest
+        self.pieces = pieces
         lengths = np.fromiter(map(len, units), np.int64, len(units))
         first = np.cumsum(lengths + 1) - lengths - 1
         self.first = dict(zip(units, first.tolist()))
-        joined = _END.join(units) + _END * (1 + self.width)
+        joined = _END.join(units) + _END * (1 + pieces.longest)
         letters = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
         self.ends = letters == ord(_END)
-        self.piece = np.full((len(letters), self.width), -1, np.int32)
-        self.chance = np.zeros((len(letters), self.width))
         self._follow_pieces(letters)
         self._weigh(first, lengths)
 
@@ -115,12 +113,20 @@ class Lattices:
         state = trie.roots[letters].astype(np.int64)
         at = np.flatnonzero(state >= 0)
         state = state[at]
-        for n in range(self.width):
+        found = []
+        for n in range(trie.longest):
             if n:
                 step = state << 21 | letters[at + n]
                 place = np.minimum(np.searchsorted(trie.steps, step), len(trie.steps) - 1)
                 known = trie.steps[place] == step
                 at, state = at[known], trie.targets[place[known]]
+            if not len(at):
+                break
+            found.append((at, state))
+        self.width = max(1, len(found))  # no wider than these units need
+        self.piece = np.full((len(letters), self.width), -1, np.int32)
+        self.chance = np.zeros((len(letters), self.width))
+        for n, (at, state) in enumerate(found):
             self.piece[at, n] = trie.piece[state]
             self.chance[at, n] = trie.weight[state]
         # A letter without a piece of its own is spelt in bytes; the edge keeps
