@@ -62,7 +62,8 @@ def main(argv: list[str] | None = None) -> None:
         result = getattr(q, args.name)(spark, args.raw)
         result.show(args.show, truncate=False)
         return
-    result.orderBy(*result.columns[:2]).show(1000, truncate=False)
+    for row in result.orderBy(*result.columns[:2]).toLocalIterator():  # all rows, a partition at a time
+        print(*row, sep="\t")
 
 
 if __name__ == "__main__":

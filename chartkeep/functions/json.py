@@ -1,58 +1,49 @@
-"""Tolerant JSON parsing of stored API responses.
+"""Strict reading of stored API responses.
 
-Bodies are parsed once with a narrow schema, so unknown fields (biographies,
-images, links) are skipped by the parser and never reach a shuffle.  Counters
-are declared as strings because the API sends them either as digit strings or
-as bare numbers, and a string field accepts both.
+A body is parsed once into a variant, which keeps each value's JSON type: a
+name given as a number stays a number and is not taken for text.  Members are
+then read by path, so one odd list element does not affect the others.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-CORRUPT = "_corrupt_record"
-# Strict JSON: Spark's lenient extensions (single quotes, NaN, comments) off.
-_PARSE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "allowComments": "false",
-}
-
-
-def envelope_schema(root: str, payload: T.DataType) -> T.StructType:
-    """Top-level object with the payload member, the API error member and the
-    parser's corrupt-record slot."""
-    return T.StructType(
-        [
-            T.StructField(root, payload),
-            T.StructField("error", T.StringType()),
-            T.StructField(CORRUPT, T.StringType()),
-        ]
-    )
-
-
-def parse_envelope(body: Column, root: str, payload: T.DataType) -> Column:
-    return F.from_json(body, envelope_schema(root, payload), _PARSE_OPTIONS)
-
-
-def is_bad_json(parsed: Column) -> Column:
-    """True when the body was present but did not parse as a JSON object."""
-    return parsed.isNull() | parsed[CORRUPT].isNotNull()
-
-
-def list_as_array(raw_list: Column, element: T.StructType) -> Column:
-    """Parse the raw text of a list member.  An array parses as is; a single
-    object counts as a one-element array; anything else (missing member,
-    scalar) gives NULL, which callers report as a bad shape."""
-    text = F.ltrim(raw_list)
-    return (
-        F.when(text.startswith("["), F.from_json(raw_list, T.ArrayType(element)))
-        .when(text.startswith("{"), F.array(F.from_json(raw_list, element)))
-    )
+
+
+def parse_body(body: Column) -> Column:
+    """The body as a variant; NULL unless it is exactly one JSON value.
+
+    The variant parser stops at the end of the first value, so text after it
+    is found by counting the values between brackets."""
+    one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.when(one_value, F.try_parse_json(body))
+
+
+def is_bad_json(body: Column) -> Column:
+    """True when a body is present but does not parse as JSON."""
+    return body.isNotNull() & parse_body(body).isNull()
+
+
+def member(value: Column, path: str, kind: str = "variant") -> Column:
+    """The member at a path; NULL if it is missing or of another type."""
+    return F.try_variant_get(value, path, kind)
+
+
+def is_object(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+
+
+def text_member(value: Column, path: str) -> Column:
+    """A member that is a JSON string; NULL for numbers and anything else."""
+    return F.when(F.schema_of_variant(member(value, path)) == "STRING", member(value, path, "string"))
+
+
+def list_member(value: Column, path: str) -> Column:
+    """A list member as an array of variants.  A single object counts as a
+    list of one; anything else gives NULL."""
+    single = member(value, path)
+    return F.coalesce(member(value, path, "array<variant>"), F.when(is_object(single), F.array(single)))
 
 
 def digits_to_long(value: Column) -> Column:

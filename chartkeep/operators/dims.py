@@ -71,19 +71,3 @@ def observed_albums(resolved_albums: DataFrame) -> DataFrame:
         "playcount",
         F.col("stats_date").alias("effective_date"),
     )
-
-
-def rebuild_artists(staged_artists: DataFrame, calendar: DataFrame) -> DataFrame:
-    observed = observed_artists(staged_artists).checkpoint()
-    return scd2.rebuild(scd2.ARTISTS, observed, calendar, artist_ids(observed))
-
-
-def rebuild_tracks(staged_tracks: DataFrame, ids: DataFrame, calendar: DataFrame) -> DataFrame:
-    """``ids`` is an artist id map (artist_name, artist_id, first_date)."""
-    resolved, _ = resolve_artist(staged_tracks, ids)
-    return scd2.rebuild(scd2.TRACKS, observed_tracks(resolved).checkpoint(), calendar)
-
-
-def rebuild_albums(staged_albums: DataFrame, ids: DataFrame, calendar: DataFrame) -> DataFrame:
-    resolved, _ = resolve_artist(staged_albums, ids)
-    return scd2.rebuild(scd2.ALBUMS, observed_albums(resolved).checkpoint(), calendar)

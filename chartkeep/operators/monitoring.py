@@ -10,38 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartkeep.functions.json import is_bad_json, parse_envelope
+from chartkeep.functions.json import is_bad_json
 from chartkeep.functions.text import form_url_encode
 from chartkeep.operators.calendar import final_responses
-from chartkeep.operators.responses import METHODS
-from chartkeep.sources.raw import spread_small_scan
+
+# Every column counts, nulls and microseconds included.
+_EXACT = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # API methods of the per-artist requests planned for each chart name.
 REQUEST_METHODS = ["artist.getinfo", "artist.gettoptracks", "artist.gettopalbums"]
 
 
-def _probe_type():
-    """Parsing only to test that a body is a JSON object: the payload member
-    is read as raw text and discarded."""
-    from pyspark.sql import types as T
-
-    return T.StringType()
-
-
 def response_status_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct responses and distinct unparsable responses per
     (stats_date, method, status) over every attempt."""
     frames = []
     for method, df in tables.items():
-        m = METHODS[method]
-        parsed = spread_small_scan(df.select("stats_date", "status", "response_id", "body")).select(
-            "stats_date",
-            "status",
-            "response_id",
-            (F.col("body").isNotNull() & is_bad_json(parse_envelope(F.col("body"), m.root, _probe_type()))).alias(
-                "bad"
-            ),
-        )
+        parsed = df.select("stats_date", "status", "response_id", is_bad_json(F.col("body")).alias("bad"))
         frames.append(parsed.select(F.lit(method).alias("method"), "*"))
     rows = frames[0]
     for f in frames[1:]:
@@ -60,7 +45,7 @@ def duplicate_delivery_report(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for method, df in tables.items():
         cols = df.columns
-        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
+        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), _EXACT), 256)
         frames.append(
             df.select(F.lit(method).alias("method"), "response_id", "stats_date", digest.alias("h"))
         )
@@ -111,15 +96,15 @@ def artist_name_mismatches(used_artist_info: DataFrame) -> DataFrame:
     got = F.col("payload.response_name")
 
     def squash(c):
-        return F.regexp_replace(F.trim(c), r"\s+", " ")
+        return F.trim(F.regexp_replace(c, r"\s+", " "))
 
     return used_artist_info.where(~chart_name.eqNullSafe(got)).select(
         "stats_date",
         "tag",
         chart_name.alias("chart_name"),
         got.alias("response_name"),
-        (F.lower(chart_name) == F.lower(got)).alias("case_only"),
-        (squash(chart_name) == squash(got)).alias("space_only"),
+        F.coalesce(F.lower(chart_name) == F.lower(got), F.lit(False)).alias("case_only"),
+        F.coalesce(squash(chart_name) == squash(got), F.lit(False)).alias("space_only"),
     )
 
 

@@ -9,8 +9,8 @@ A response is rejected for the first reason that applies:
 
 ``no_body``     status or body is NULL (a timeout)
 ``http_error``  status is not 200
-``bad_json``    the body does not parse as a JSON object
-``api_error``   the object has a top-level ``error`` member
+``bad_json``    the body is not exactly one JSON value
+``api_error``   the body is an object with a top-level ``error`` member, even null
 ``bad_shape``   the expected object or list is missing
 ``bad_value``   an artist counter is invalid, or a list element has a missing
                 name or an invalid counter or rank
@@ -25,32 +25,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from chartkeep.functions.json import CORRUPT, digits_to_int, digits_to_long, is_bad_json, list_as_array, parse_envelope
-
-S = T.StringType()
-
-CHART_ELEMENT = T.StructType(
-    [T.StructField("name", S), T.StructField("url", S), T.StructField("mbid", S)]
-)
-TRACK_ELEMENT = T.StructType(
-    [
-        T.StructField("name", S),
-        T.StructField("playcount", S),
-        T.StructField("listeners", S),
-        T.StructField("@attr", T.StructType([T.StructField("rank", S)])),
-    ]
-)
-ALBUM_ELEMENT = T.StructType([T.StructField("name", S), T.StructField("playcount", S)])
-ARTIST_INFO = T.StructType(
-    [
-        T.StructField("name", S),
-        T.StructField(
-            "stats", T.StructType([T.StructField("listeners", S), T.StructField("playcount", S)])
-        ),
-    ]
-)
+from chartkeep.functions.json import digits_to_int, digits_to_long, is_object, list_member, member, parse_body, text_member
 
 
 @dataclass(frozen=True)
@@ -60,41 +36,41 @@ class Method:
     name: str  # 'chart', 'artist', 'tracks' or 'albums'
     root: str  # top-level member holding the payload
     list_member: str | None  # list inside the root, or None for an object payload
-    element: T.StructType
 
     @property
     def request_key(self) -> list[str]:
         return ["stats_date", "tag"] if self.name == "chart" else ["stats_date", "tag", "artist"]
 
 
-CHART = Method("chart", "topartists", "artist", CHART_ELEMENT)
-ARTIST = Method("artist", "artist", None, ARTIST_INFO)
-TRACKS = Method("tracks", "toptracks", "track", TRACK_ELEMENT)
-ALBUMS = Method("albums", "topalbums", "album", ALBUM_ELEMENT)
+CHART = Method("chart", "topartists", "artist")
+ARTIST = Method("artist", "artist", None)
+TRACKS = Method("tracks", "toptracks", "track")
+ALBUMS = Method("albums", "topalbums", "album")
 METHODS = {m.name: m for m in (CHART, ARTIST, TRACKS, ALBUMS)}
 
 
 def _typed_elements(method: Method, items: Column) -> Column:
-    """Turn parsed list elements into typed values with a validity flag."""
+    """Turn list elements into typed values with a validity flag, each alone."""
     if method is CHART:
         return F.transform(
             items,
             lambda e: F.struct(
-                e["name"].alias("name"),
-                e["url"].alias("url"),
-                e["mbid"].alias("mbid"),
-                e["name"].isNotNull().alias("valid"),
+                text_member(e, "$.name").alias("name"),
+                member(e, "$.url", "string").alias("url"),
+                member(e, "$.mbid", "string").alias("mbid"),
+                text_member(e, "$.name").isNotNull().alias("valid"),
             ),
         )
     if method is TRACKS:
 
         def track(e: Column) -> Column:
-            plays = digits_to_long(e["playcount"])
-            listeners = digits_to_long(e["listeners"])
-            rank = digits_to_int(e["@attr"]["rank"])
-            valid = e["name"].isNotNull() & plays.isNotNull() & listeners.isNotNull() & rank.isNotNull()
+            name = text_member(e, "$.name")
+            plays = digits_to_long(member(e, "$.playcount", "string"))
+            listeners = digits_to_long(member(e, "$.listeners", "string"))
+            rank = digits_to_int(member(e, "$['@attr'].rank", "string"))
+            valid = name.isNotNull() & plays.isNotNull() & listeners.isNotNull() & rank.isNotNull()
             return F.struct(
-                e["name"].alias("name"),
+                name.alias("name"),
                 plays.alias("playcount"),
                 listeners.alias("listeners"),
                 rank.alias("rank"),
@@ -104,11 +80,12 @@ def _typed_elements(method: Method, items: Column) -> Column:
         return F.transform(items, track)
 
     def album(e: Column) -> Column:
-        plays = digits_to_long(e["playcount"])
+        name = text_member(e, "$.name")
+        plays = digits_to_long(member(e, "$.playcount", "string"))
         return F.struct(
-            e["name"].alias("name"),
+            name.alias("name"),
             plays.alias("playcount"),
-            (e["name"].isNotNull() & plays.isNotNull()).alias("valid"),
+            (name.isNotNull() & plays.isNotNull()).alias("valid"),
         )
 
     return F.transform(items, album)
@@ -142,60 +119,30 @@ def classify(method: Method, responses: DataFrame) -> DataFrame:
         (F.col("status").isNull() | F.col("body").isNull()).alias("__no_body"),
     ]
     keep = ["method", "response_id", "stats_date", "tag", "artist", "fetched_at", "status"]
+    parsed = _once(responses.select(*base, parse_body(F.col("body")).alias("j")), "j")
+    body = F.col("j")
+    flags = [
+        "__no_body",
+        body.isNull().alias("__bad_json"),
+        member(body, "$.error").isNotNull().alias("__api_error"),
+    ]
     if method.list_member is None:
-        parsed = _once(responses.select(*base, parse_envelope(F.col("body"), method.root, method.element).alias("j")), "j")
-        info = F.col("j")[method.root]
+        root = f"$.{method.root}"
         typed = parsed.select(
             *keep,
-            "__no_body",
-            is_bad_json(F.col("j")).alias("__bad_json"),
-            F.col("j")["error"].isNotNull().alias("__api_error"),
-            info.isNull().alias("__no_shape"),
+            *flags,
+            (~is_object(member(body, root))).alias("__no_shape"),
             F.struct(
-                info["name"].alias("response_name"),
-                digits_to_long(info["stats"]["listeners"]).alias("listeners"),
-                digits_to_long(info["stats"]["playcount"]).alias("playcount"),
+                text_member(body, f"{root}.name").alias("response_name"),
+                digits_to_long(member(body, f"{root}.stats.listeners", "string")).alias("listeners"),
+                digits_to_long(member(body, f"{root}.stats.playcount", "string")).alias("playcount"),
             ).alias("payload"),
         )
         value_bad = F.col("payload.listeners").isNull() | F.col("payload.playcount").isNull()
     else:
-        # Common case in one parse: the list read straight into typed elements.
-        # A body that does not fit that schema (a single object instead of an
-        # array, or broken JSON) is flagged by the parser, and only those rows
-        # are parsed again with the list as raw text to tell the cases apart.
-        typed_list = T.StructType([T.StructField(method.list_member, T.ArrayType(method.element))])
-        raw_list = T.StructType([T.StructField(method.list_member, S)])
-        fast = _once(
-            responses.select(*base, "body", parse_envelope(F.col("body"), method.root, typed_list).alias("j")), "j"
-        )
-        misfit = F.col("j").isNotNull() & F.col("j")[CORRUPT].isNotNull()
-        slow = _once(
-            fast.select(
-                *keep, "__no_body", "j", F.when(misfit, parse_envelope(F.col("body"), method.root, raw_list)).alias("s")
-            ),
-            "s",
-        )
-        items = F.when(~misfit, F.col("j")[method.root][method.list_member]).otherwise(
-            list_as_array(F.col("s")[method.root][method.list_member], method.element)
-        )
-        lists = _once(
-            slow.select(
-                *keep,
-                "__no_body",
-                F.when(misfit, is_bad_json(F.col("s"))).otherwise(F.col("j").isNull()).alias("__bad_json"),
-                F.coalesce(F.col("s")["error"], F.col("j")["error"]).isNotNull().alias("__api_error"),
-                items.alias("__items"),
-            ),
-            "__items",
-        )
-        typed = lists.select(
-            *keep,
-            "__no_body",
-            "__bad_json",
-            "__api_error",
-            F.col("__items").isNull().alias("__no_shape"),
-            _typed_elements(method, F.col("__items")).alias("payload"),
-        )
+        items = list_member(body, f"$.{method.root}.{method.list_member}")
+        typed = _once(parsed.select(*keep, *flags, _typed_elements(method, items).alias("payload")), "payload")
+        typed = typed.withColumn("__no_shape", F.col("payload").isNull())
         value_bad = F.exists(F.col("payload"), lambda e: ~e["valid"])
 
     reason = (

@@ -119,7 +119,6 @@ NAME_ONLY_ARTISTS = DimSpec(
     schema=T.StructType([f for f in schemas.DIM_ARTISTS.fields if f.name != "artist_tag"]),
 )
 
-SPECS = {s.name: s for s in (ARTISTS, TRACKS, ALBUMS, NAME_ONLY_ARTISTS)}
 
 
 def _observed_columns(spec: DimSpec) -> list[str]:

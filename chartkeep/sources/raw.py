@@ -69,18 +69,3 @@ class RawTables:
 
     def responses(self, method: str) -> DataFrame:
         return self.table(RESPONSE_TABLES[method])
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster can run.
-
-    A table stored as one large row group is read by a single task, which
-    would then parse every JSON body alone.  Such a scan is repartitioned
-    round-robin to the default parallelism before parsing.  A table made of
-    many files already has enough splits and is left as it is, so no raw
-    bodies are shuffled at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -9,7 +9,6 @@ others alone.  Dimensions store their versions without the closing columns;
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -45,38 +44,40 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).option("basePath", path).parquet(path).select([f.name for f in schema.fields])
 
 
+def _day_files(spark: SparkSession, path: str, partition_col: str, days: list) -> dict[str, set[str]]:
+    fs, root = _hadoop_path(spark, path)
+    folders = {str(day): root.suffix(f"/{partition_col}={day}") for day in days}
+    return {
+        day: {f.getPath().getName() for f in fs.listStatus(folder)} if fs.exists(folder) else set()
+        for day, folder in folders.items()
+    }
+
+
 def write_partitions(df: DataFrame, path: str, partition_col: str, days: list | None = None) -> None:
     """Replace the day partitions present in ``df`` (dynamic overwrite).
 
+    Rows are rebalanced by day first, so a day gets a few files and not one
+    from every task.
+
     ``days`` lists the days this write is responsible for.  Dynamic overwrite
-    leaves a day with no rows untouched, so each such day is overwritten with
-    an empty partition: a rerun of a day that became empty leaves it empty.
+    leaves a day with no rows untouched, so each such day, known by its
+    unchanged files, is overwritten with an empty partition: a rerun of a day
+    that became empty leaves it empty.
     """
     spark = df.sparkSession
+    before = _day_files(spark, path, partition_col, days or [])
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
-    if days:
-        written = {str(r[0]) for r in df.select(partition_col).distinct().collect()}
-        empty = df.drop(partition_col).limit(0)
-        for day in days:
-            if str(day) not in written:
-                empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={day}")
-
-
-def with_closing_columns(versions: DataFrame, key: list[str], open_end: str = "9999-12-31") -> DataFrame:
-    """Derive ``expiration_date`` (the next version's effective date, else the
-    open end) and ``last_known`` for stored versions of a type 2 dimension."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*key).orderBy("effective_date")
-    nxt = F.lead("effective_date").over(w)
-    return versions.withColumn("expiration_date", F.coalesce(nxt, F.lit(open_end).cast("date"))).withColumn(
-        "last_known", F.when(nxt.isNull(), F.lit("Yes")).otherwise(F.lit("No"))
-    )
+    after = _day_files(spark, path, partition_col, days or [])
+    empty = df.drop(partition_col).limit(0)
+    for day, files in after.items():
+        if files == before[day]:
+            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={day}")
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, batch_size: int = 1000) -> None:

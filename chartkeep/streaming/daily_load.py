@@ -40,6 +40,28 @@ def complete_run_dates(run_attempts: DataFrame) -> list:
     return [r[0] for r in cal.join(ended, "final_attempt_id", "left_semi").orderBy("run_date").select("run_date").collect()]
 
 
+def load_pending(spark: SparkSession, raw_dir: str, out_dir: str, touched=None) -> None:
+    """Recompute, in order, every complete run date from the earliest one that
+    ``touched`` reaches or that has not been loaded yet.  A date whose attempt
+    ended after its responses arrived is thus loaded by the next call."""
+    complete = complete_run_dates(read_raw(spark, raw_dir, "run_attempts"))
+    loaded = jobs.completed(spark, out_dir, "stream")
+    waiting = [d for d in complete if str(d) not in loaded or (touched is not None and d >= touched)]
+    if not waiting or not all(store.path_exists(spark, _landing(out_dir, t)) for t in STREAMED):
+        return
+    days = [d for d in complete if d >= waiting[0]]
+    wh = Warehouse(spark, raw_dir, {t: _landing(out_dir, t) for t in STREAMED})
+    staged = wh.staged_artists.where(F.col("stats_date") >= F.lit(days[0]).cast("date"))
+    store.write_partitions(staged, f"{out_dir}/staging_artists_daily", "stats_date", days=[str(d) for d in days])
+    for day in days:
+        day_rows = jobs.read_stored(spark, out_dir, "staging_artists_daily").where(
+            F.col("stats_date") == F.lit(day).cast("date")
+        )
+        jobs.dim_step(spark, out_dir, "dim_artists", dimops.observed_artists(day_rows), day, allow_empty=True)
+        if str(day) not in loaded:
+            jobs.mark_completed(spark, out_dir, "stream", str(day))
+
+
 def process_batch(spark: SparkSession, raw_dir: str, out_dir: str, batch: DataFrame, batch_id: int) -> None:
     """Land one micro-batch, then recompute every complete run date from the
     earliest date it touched."""
@@ -52,18 +74,7 @@ def process_batch(spark: SparkSession, raw_dir: str, out_dir: str, batch: DataFr
             rows = rows.drop("artist", "request_arg")
         rows.write.mode("overwrite").parquet(f"{_landing(out_dir, table)}/batch={batch_id}")
 
-    paths = {t: _landing(out_dir, t) for t in STREAMED}
-    wh = Warehouse(spark, raw_dir, paths)
-    days = [d for d in complete_run_dates(read_raw(spark, raw_dir, "run_attempts")) if d >= touched]
-    if not days:
-        return
-    staged = wh.staged_artists.where(F.col("stats_date") >= F.lit(touched).cast("date"))
-    store.write_partitions(staged, f"{out_dir}/staging_artists_daily", "stats_date", days=[str(d) for d in days])
-    for day in days:
-        day_rows = jobs.read_stored(spark, out_dir, "staging_artists_daily").where(
-            F.col("stats_date") == F.lit(day).cast("date")
-        )
-        jobs.dim_step(spark, out_dir, "dim_artists", dimops.observed_artists(day_rows), day, allow_empty=True)
+    load_pending(spark, raw_dir, out_dir, touched)
 
 
 def run_stream(spark: SparkSession, raw_dir: str, out_dir: str, files_per_trigger: int | None = None) -> None:
@@ -84,9 +95,10 @@ def run_stream(spark: SparkSession, raw_dir: str, out_dir: str, files_per_trigge
         .start()
     )
     query.awaitTermination()
+    load_pending(spark, raw_dir, out_dir)
 
 
 def streaming_daily_load(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or scratch_dir(spark, "stream-load")
-    run_stream(spark, raw_dir, out_dir, files_per_trigger=1)
+    run_stream(spark, raw_dir, out_dir)
     return jobs.read_dimension(spark, out_dir, "dim_artists")

@@ -19,12 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartkeep.functions.json import is_bad_json, parse_envelope
-from chartkeep.operators.responses import METHODS
+from chartkeep.functions.json import is_bad_json
 from chartkeep.session import apply_conf, scratch_dir
 from chartkeep.sources.raw import RESPONSE_TABLES
 from chartkeep.streaming.sources import stream_table
-from pyspark.sql import types as T
 
 
 def response_rows(spark: SparkSession, raw_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -32,9 +30,8 @@ def response_rows(spark: SparkSession, raw_dir: str, files_per_trigger: int | No
     to an 'unparsable' flag before any state is touched."""
     frames = []
     for method, table in RESPONSE_TABLES.items():
-        m = METHODS[method]
         s = stream_table(spark, raw_dir, table, files_per_trigger)
-        bad = F.col("body").isNotNull() & is_bad_json(parse_envelope(F.col("body"), m.root, T.StringType()))
+        bad = is_bad_json(F.col("body"))
         frames.append(
             s.select(F.lit(method).alias("method"), "response_id", "stats_date", "status", bad.alias("bad"))
         )
@@ -92,5 +89,5 @@ def health_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def streaming_response_health(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or scratch_dir(spark, "health")
-    run_health_monitor(spark, raw_dir, out_dir, files_per_trigger=1)
+    run_health_monitor(spark, raw_dir, out_dir)
     return health_snapshot(spark, out_dir)

@@ -144,3 +144,30 @@ def test_quarantine_reasons_and_supersession(spark):
         (5, "bad_shape", True),
         (6, "bad_value", True),
     ]
+
+
+def _staged(spark, method, bodies):
+    """Classify made-up bodies of one method; reasons and payloads by id."""
+    from chartkeep.operators.responses import METHODS, classify
+
+    rows = [(i, "2026-01-01", "rock", "a", "2026-01-01 16:00:00", 200, b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "response_id long, stats_date string, tag string, artist string, fetched_at string, status int, body string")
+    return {r["response_id"]: r for r in classify(METHODS[method], df).collect()}
+
+
+def test_strict_reasons(spark):
+    """Made-up bodies, each with one fault."""
+    got = _staged(
+        spark,
+        "tracks",
+        ['{"toptracks":{"track":[]}} x', '{"error":null,"toptracks":{"track":[]}}', '{"toptracks":[]}', "[]", "123", '{"toptracks":', '{"toptracks":{"track":[]}}'],
+    )
+    assert [got[i]["reason"] for i in range(7)] == ["bad_json", "api_error", "bad_shape", "bad_shape", "bad_shape", "bad_json", None]
+    assert _staged(spark, "artist", ['{"artist":"x"}'])[0]["reason"] == "bad_shape"
+
+
+def test_an_odd_element_is_rejected_alone(spark):
+    good = '{"name":"t","playcount":"5","listeners":4,"@attr":{"rank":"1"}}'
+    row = _staged(spark, "tracks", [f'{{"toptracks":{{"track":["stray",{good},{good.replace(chr(34) + "t" + chr(34), "123")}]}}}}'])[0]
+    assert row["reason"] == "bad_value" and row["usable"]
+    assert [(e["name"], e["playcount"], e["valid"]) for e in row["payload"]] == [(None, None, False), ("t", 5, True), (None, 5, False)]
