@@ -41,12 +41,6 @@ def run_calendar(run_attempts: DataFrame) -> DataFrame:
     ).select([f.name for f in RUN_CALENDAR.fields])
 
 
-def with_next_run_date(calendar: DataFrame) -> DataFrame:
-    """Calendar with the following run date (NULL on the last one)."""
-    w = Window.orderBy("run_seq")
-    return calendar.withColumn("next_run_date", F.lead("run_date").over(w))
-
-
 def final_responses(responses: DataFrame, calendar: DataFrame) -> DataFrame:
     """Responses fetched by the final attempt of their run date."""
     finals = F.broadcast(calendar.select(F.col("final_attempt_id").alias("attempt_id")))

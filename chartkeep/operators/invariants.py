@@ -75,4 +75,5 @@ def dimension_invariant_check(
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out.select(*_OUT)
+    # An id missing from both facts breaks one rule once.
+    return out.groupBy("dimension", "entity_id", "rule").agg(F.min("detail").alias("detail")).select(*_OUT)

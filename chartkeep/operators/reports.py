@@ -104,15 +104,17 @@ def tag_chart_overlap(chart: DataFrame) -> DataFrame:
     every name with the same set adds one weighted contribution instead of
     its own copy of the pairs; both folds combine map-side, so a name on
     every chart or a set shared by most names stays one small group.  Each
-    (set, tag_a) row then pairs tag_a only with the later tags of its set,
-    which spreads the pair expansion over rows instead of one task."""
+    (set, tag_a) row then goes to tag_a's partition and pairs it with the later
+    tags of the set there, so one large set is expanded by many tasks."""
     names = chart.where(F.col("name").isNotNull()).select("tag", "name").distinct()
     sizes = names.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
     tag_sets = names.groupBy("name").agg(F.array_sort(F.collect_set("tag")).alias("tags"))
     weighted = tag_sets.groupBy("tags").agg(F.count(F.lit(1)).alias("w"))
     shared = (
         weighted.select(F.explode("tags").alias("tag_a"), "tags", "w")
-        .select("tag_a", F.explode(F.filter("tags", lambda t: t > F.col("tag_a"))).alias("tag_b"), "w")
+        .select("tag_a", F.filter("tags", lambda t: t > F.col("tag_a")).alias("later"), "w")
+        .repartition("tag_a")
+        .select("tag_a", F.explode("later").alias("tag_b"), "w")
         .groupBy("tag_a", "tag_b")
         .agg(F.sum("w").alias("shared"))
     )

@@ -5,7 +5,8 @@ in UTF-8, with the header
 ``,name,listeners,playcount,rank,stats_date``.  The first, unnamed column
 holds 0-based row positions in rank order.  Values are written unchanged
 (white space kept, all-digit names stay strings) and quoted where CSV needs
-it, so reading a file back with ``SNAPSHOT_SCHEMA`` returns its rows.
+it (quotes are doubled, line breaks stay inside them), so ``read_snapshot``
+returns the rows that were written.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
+    "quote": '"',
+    "escape": '"',
 }
 # Written empty strings stay empty, so the unnamed first header cell is blank.
 _WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": ""}
@@ -74,22 +77,39 @@ def _name_files_by_date(spark: SparkSession, out_dir: str) -> list[str]:
         day = name[len("day="):]
         parts = [f.getPath() for f in fs.listStatus(status.getPath()) if f.getPath().getName().endswith(".csv")]
         for part in parts:
-            fs.rename(part, root.suffix(f"/{day}.csv"))
+            _replace(spark, part, root.suffix(f"/{day}.csv"))
         fs.delete(status.getPath(), True)
         days.append(day)
     return sorted(days)
 
 
+def _replace(spark: SparkSession, source, target) -> None:
+    """Move a file over an existing one; an error if that fails, as plain
+    renames on some file systems only report it."""
+    jvm = spark.sparkContext._jvm
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(files.makeQualified(source), files.makeQualified(target), options)
+
+
 def snapshot_path(out_dir: str, day) -> str:
     return f"{out_dir.rstrip('/')}/{day}.csv"
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    """Names are never missing in a snapshot, so an empty cell is an empty name."""
+    rows = spark.read.schema(SNAPSHOT_SCHEMA).options(**_CSV_OPTIONS, multiLine="true", pathGlobFilter="*.csv").csv(path)
+    return rows.withColumn("name", F.coalesce("name", F.lit("")))
+
+
 def read_snapshot(spark: SparkSession, out_dir: str, day) -> DataFrame:
-    return spark.read.schema(SNAPSHOT_SCHEMA).options(**_CSV_OPTIONS).csv(snapshot_path(out_dir, day))
+    return _read(spark, snapshot_path(out_dir, day))
 
 
 def read_all_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(SNAPSHOT_SCHEMA).options(**_CSV_OPTIONS).option("pathGlobFilter", "*.csv").csv(out_dir)
+    return _read(spark, out_dir)
 
 
 def compare_snapshots(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -81,3 +81,27 @@ def test_streaming_health_restart_does_not_double(spark, sf_small, workdir):
     assert _rows(health.health_snapshot(spark, workdir)) == once
     assert once == _rows(q.response_status_summary(spark, sf_small).select(
         "stats_date", "method", "status", "rows", "responses", "bad_json"))
+
+
+def test_csv_keeps_awkward_names(spark, workdir):
+    """Names made up to need quoting, and a second export over the first."""
+    names = ['say "hi"', "back\\slash", "two\nlines", "", " padded ", "007", "a,b"]
+    for plays in (5, 6):
+        rows = [(n, "Rock", 1, plays, i + 1, "2026-01-01") for i, n in enumerate(names)]
+        df = spark.createDataFrame(rows, "name string, tag string, listeners long, playcount long, rank int, stats_date string")
+        snapshots.write_snapshots(df.withColumn("stats_date", F.col("stats_date").cast("date")), "Rock", workdir)
+        back = snapshots.read_snapshot(spark, workdir, "2026-01-01").orderBy("_c0").collect()
+        assert [(r["name"], r["playcount"]) for r in back] == [(n, plays) for n in names]
+
+
+def test_a_late_date_gives_the_same_warehouse(spark, sf_small, workdir):
+    days = Warehouse(spark, sf_small).run_dates()[:3]
+    ordered, late = f"{workdir}/ordered", f"{workdir}/late"
+    for day in days:
+        jobs.daily_warehouse_load(spark, sf_small, ordered, day, allow_empty=True)
+    for day in (days[0], days[2]):
+        jobs.daily_warehouse_load(spark, sf_small, late, day, allow_empty=True)
+    loaded = jobs.load_late_run_dates(spark, sf_small, late, [days[1]], allow_empty=True)
+    assert {r["day"] for r in loaded.collect()} == set(days[1:])
+    for table in jobs.WAREHOUSE_TABLES:
+        assert _rows(jobs.read_stored(spark, late, table)) == _rows(jobs.read_stored(spark, ordered, table)), table
