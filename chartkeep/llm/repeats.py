@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartkeep.llm.common import id_and_text, map_batches, read_table
-from chartkeep.session import checkpoint_root
+from chartkeep.session import scratch_dir
 
 _SEED = 24  # bytes of a suffix that its hash covers
 _BLOCK = 1 << 20  # bytes of a text that are hashed at once
@@ -43,8 +43,9 @@ class ByteHashes:
         np.cumsum(self._letters[data] * self._powers[: len(data)], out=self.sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """48 bits, as these are only compared among equal suffixes."""
         value = (self.sums[end] - self.sums[start]) * self._inverse[start]
-        return value ^ (value >> np.uint64(29))
+        return (value ^ (value >> np.uint64(29))) >> np.uint64(16)
 
     def every(self, length: int) -> np.ndarray:
         value = (self.sums[length:] - self.sums[: len(self.sums) - length]) * self._inverse[: len(self.sums) - length]
@@ -113,8 +114,17 @@ def merge_scan(level: DataFrame | None, batch: DataFrame) -> DataFrame:
     )
 
 
+def _written(df: DataFrame, purpose: str) -> DataFrame:
+    """Cut the lineage with a table in the shared folder, which is a third of
+    the size of a checkpoint."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _strings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
-    """Every string of the given stretches: suffix, string (hash), doc_id, start."""
+    """Every string of the given stretches: suffix (32 bits of its hash), string
+    (hash), doc_id, start."""
     listed = places.groupBy("doc_id").agg(F.collect_set(F.struct("suffix", "start", "count")).alias("places"))
 
     def make():
@@ -129,7 +139,7 @@ def _strings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
                     at = np.repeat(own[:, 0], own[:, 1])
                     at += np.arange(len(at)) - np.repeat(np.cumsum(own[:, 1]) - own[:, 1], own[:, 1])
                     strings = ByteHashes(block).of(at - offset, at - offset + length).view(np.int64)
-                    out.append(np.stack([np.repeat(own[:, 2], own[:, 1]), strings, np.full(len(at), doc), at]))
+                    out.append(np.stack([np.repeat(own[:, 2] & 0xFFFFFFFF, own[:, 1]), strings, np.full(len(at), doc), at]))
             return dict(zip(("suffix", "string", "doc_id", "start"), np.concatenate(out, axis=1)))
 
         return step
@@ -149,7 +159,6 @@ def remove_repeats(docs: DataFrame, length: int = 100, batches: int = 2) -> Data
     before all others.  Rows that share an id are versions of one document:
     strings at the same place in them are not repeats of each other.
     """
-    checkpoint_root(docs.sparkSession)
     least = -(1 << 63)
     rows = id_and_text(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(least)))
     # Each batch is as large as all before it.
@@ -163,18 +172,17 @@ def remove_repeats(docs: DataFrame, length: int = 100, batches: int = 2) -> Data
         part = part if high is None else part.where(F.col("doc_id") <= high)
         scanned = merge_scan(level, suffix_array(part, length))
         if high is not None:
-            scanned = scanned.checkpoint()
+            scanned = _written(scanned, "suffixes")
             level = scanned.where("not again").drop("again", "partly")
         else:
-            scanned = scanned.where("again or partly").checkpoint()
+            scanned = _written(scanned.where("again or partly"), "suffixes")
         again.append(scanned.where("again").select("doc_id", "start", F.col("count"), F.col("stretch").alias("hash")))
         partly.append(scanned.where("partly and not again").select("doc_id", "suffix", "start", "count"))
     union = lambda frames: frames[0] if len(frames) == 1 else frames[0].unionByName(union(frames[1:]))
 
-    strings = _strings(rows, union(partly), length).checkpoint()
-    place = F.struct("doc_id", "start")
-    first = strings.groupBy("suffix", "string").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    later = strings.join(first, ["suffix", "string"]).where(place != F.col("first"))
+    # Both uses of the texts join on doc_id, so one exchange serves them.
+    same = Window.partitionBy("suffix", "string").orderBy("doc_id", "start")
+    later = _strings(rows, union(partly), length).withColumn("nth", F.row_number().over(same)).where("nth > 1")
     single = later.select("doc_id", "start", F.lit(1).cast("long").alias("count"), F.col("string").alias("hash"))
     found = union(again).unionByName(single).groupBy("doc_id").agg(F.collect_set(F.struct("start", "count", "hash")).alias("found"))
 
