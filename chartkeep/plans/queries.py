@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartkeep.operators import dims as dimops
-from chartkeep.operators import invariants, monitoring, reports, scd2, staging
+from chartkeep.operators import history, invariants, monitoring, reports, scd2, staging
 from chartkeep.functions.ids import assign_dense_ids
 from chartkeep.plans import jobs
 from chartkeep.session import scratch_dir
@@ -419,6 +419,32 @@ def replay_daily_history(spark, raw_dir, out_dir: str | None = None):
     return jobs.replay_daily_history(spark, raw_dir, out_dir or scratch_dir(spark, "replay"))
 
 
+def dimension_change_feed(spark, raw_dir, out_dir: str | None = None):
+    """What an external warehouse must insert and close on each run date.  The
+    inserted rows of each dimension and the closing rows are stored by run date."""
+    return jobs.write_change_feed(_wh(spark, raw_dir), out_dir or scratch_dir(spark, "feed"))
+
+
+def compact_album_history(spark, raw_dir, out_dir: str | None = None):
+    """The album dimension with unchanged versions merged, as stored."""
+    return jobs.write_compact_albums(_wh(spark, raw_dir), out_dir or scratch_dir(spark, "compact"))
+
+
+def catalogue_concentration(spark, raw_dir, warehouse_dir: str | None = None):
+    """How far each artist's plays depend on a few tracks, from the stored fact
+    and dimension in ``warehouse_dir``.  Without one, both are stored first."""
+    if warehouse_dir is None:
+        warehouse_dir = scratch_dir(spark, "warehouse")
+        jobs.write_tables(_wh(spark, raw_dir), warehouse_dir, ["dim_artists", "fact_tracks"])
+    return history.catalogue_concentration(
+        jobs.read_stored(spark, warehouse_dir, "fact_tracks"), jobs.read_stored(spark, warehouse_dir, "dim_artists")
+    )
+
+
+def daily_play_series(spark, raw_dir):
+    return history.daily_play_series(_wh(spark, raw_dir).staged_artists)
+
+
 # ------------------------------------------------------------- validation
 
 
