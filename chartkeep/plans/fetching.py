@@ -4,6 +4,7 @@ them.  Every response is stored before it is parsed.
 Layout under the output folder:
 
     responses/             method=.../stats_date=...   (appended to)
+    chart/                 stats_date=...
     staging_artists_daily/ staging_tracks_daily/ staging_albums_daily/
     quarantine/            stats_date=...
 """
@@ -42,6 +43,7 @@ def fetch_to_staging(chart_tags: DataFrame, calendar: DataFrame, send: SendFn, o
     stored = fetch(tag_chart_requests(chart_tags, *days))
     charts = stored.where(F.col("method") == CHART_METHOD)
     chart = staging.extract_tag_charts(charts, calendar)
+    chart = stage(chart, "chart", chart.schema)
     stored = fetch(plan_api_requests(chart))
     info, tracks, albums = (stored.where(F.col("method") == m) for m in REQUEST_METHODS)
 
