@@ -415,10 +415,6 @@ def backfill_warehouse(spark, raw_dir, out_dir: str | None = None):
     return jobs.backfill_warehouse(spark, raw_dir, out_dir or scratch_dir(spark, "backfill"))
 
 
-def load_late_run_dates(spark, raw_dir, out_dir: str | None = None):
-    return jobs.load_in_order_of_arrival(spark, raw_dir, out_dir or scratch_dir(spark, "arrivals"))
-
-
 def replay_daily_history(spark, raw_dir, out_dir: str | None = None):
     return jobs.replay_daily_history(spark, raw_dir, out_dir or scratch_dir(spark, "replay"))
 
