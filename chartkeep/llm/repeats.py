@@ -13,6 +13,10 @@ for the starts of all strings that choose it, a *stretch* of the text:
 * a stretch whose bytes all occurred before is removed as it is;
 * where only some of a suffix's bytes occurred before, the strings of the
   stretches that share it are compared one by one.
+
+A passage may stand in a third of all documents.  Each batch of rows therefore
+settles what it can by itself, and only its first rows of a key go to the task
+that compares them with other batches; the rest is spread over all tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from chartkeep.session import scratch_dir
 _SEED = 24  # bytes of a suffix that its hash covers
 _BLOCK = 1 << 20  # bytes of a text that are hashed at once
 _FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+_SPREAD = 1 << 12  # tasks that the settled rows of one key can go to
 
 
 class ByteHashes:
@@ -83,34 +88,64 @@ def stretches(text: bytes, length: int) -> np.ndarray:
     return np.concatenate(out, axis=1)
 
 
+def spread_settled(suffix: np.ndarray, string: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Where each row of a batch is to be compared with those of other batches.
+
+    * 0: in the one place of its suffix.
+    * 1 to _SPREAD: the batch has other strings with this suffix.  The least and
+      the greatest stay at 0 as a sign of that; the others are dealt by string.
+    * above _SPREAD: the batch has the string at an earlier place.
+    """
+    spread = np.zeros(len(suffix), np.int64)
+    if not len(suffix):
+        return spread
+    order = np.lexsort((start, doc, string, suffix))
+    suffix, string, doc, start = suffix[order], string[order], doc[order], start[order]
+    place = np.arange(len(order))
+    other = np.diff(suffix, prepend=suffix[0] ^ 1) != 0
+    least = np.maximum.accumulate(np.where(other, place, 0))
+    greatest = np.append(np.flatnonzero(other)[1:], len(order))[np.cumsum(other) - 1] - 1
+    first = np.maximum.accumulate(np.where(other | (np.diff(string, prepend=0) != 0), place, 0))
+    between = (string != string[least]) & (string != string[greatest])
+    again = (doc != doc[first]) | (start != start[first])
+    dealt = np.where(between, 1 + string % _SPREAD, 0)
+    spread[order] = np.where(again, 1 + _SPREAD + (doc * 31 + start) % _SPREAD, dealt)
+    return spread
+
+
 def suffix_array(docs: DataFrame, length: int) -> DataFrame:
-    """The chosen suffixes of documents: suffix, stretch, doc_id, start, count."""
+    """The chosen suffixes of documents: suffix, stretch, doc_id, start, count,
+    and spread (see ``spread_settled``)."""
 
     def make():
         def step(rows: dict[str, list]) -> dict[str, np.ndarray]:
             found = [stretches(t.encode(), length) for t in rows["text"]]
             columns = np.concatenate(found, axis=1) if found else np.zeros((4, 0), np.int64)
             ids = np.repeat(np.array(rows["doc_id"], np.int64), [f.shape[1] for f in found])
-            return dict(zip(("suffix", "stretch", "start", "count"), columns)) | {"doc_id": ids}
+            suffix, stretch, start, count = columns
+            spread = spread_settled(suffix, stretch, ids, start)
+            return {"suffix": suffix, "stretch": stretch, "doc_id": ids, "start": start, "count": count, "spread": spread}
 
         return step
 
-    return map_batches(docs, make, "suffix long, stretch long, doc_id long, start long, count long")
+    return map_batches(docs, make, "suffix long, stretch long, doc_id long, start long, count long, spread int")
 
 
 def merge_scan(level: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch's array into the level of all earlier documents.
 
     Rows are sorted by suffix, stretch and place.  ``again`` tells whether the
-    stretch occurred before, ``partly`` whether its suffix also has others.
+    stretch is known to have occurred before, ``partly`` whether its suffix also
+    has others.
     """
     rows = batch if level is None else level.unionByName(batch)
-    same = Window.partitionBy("suffix", "stretch").orderBy("doc_id", "start")
-    suffix = Window.partitionBy("suffix")
+    same = Window.partitionBy("suffix", "spread", "stretch").orderBy("doc_id", "start")
+    suffix = Window.partitionBy("suffix", "spread")
+    differ = F.min("stretch").over(suffix) != F.max("stretch").over(suffix)
     return (
-        rows.repartition("suffix")
-        .withColumn("again", F.row_number().over(same) > 1)
-        .withColumn("partly", F.min("stretch").over(suffix) != F.max("stretch").over(suffix))
+        rows.repartition("suffix", "spread")
+        .withColumn("again", (F.col("spread") > _SPREAD) | (F.rank().over(same) > 1))
+        .withColumn("partly", (F.col("spread") > 0) | differ)
     )
 
 
@@ -124,7 +159,8 @@ def _written(df: DataFrame, purpose: str) -> DataFrame:
 
 def _strings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
     """Every string of the given stretches: suffix (32 bits of its hash), string
-    (hash), doc_id, start."""
+    (hash), doc_id, start, and spread, which is 0 unless the string is known to
+    have occurred before."""
     listed = places.groupBy("doc_id").agg(F.collect_set(F.struct("suffix", "start", "count")).alias("places"))
 
     def make():
@@ -140,12 +176,15 @@ def _strings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
                     at += np.arange(len(at)) - np.repeat(np.cumsum(own[:, 1]) - own[:, 1], own[:, 1])
                     strings = ByteHashes(block).of(at - offset, at - offset + length).view(np.int64)
                     out.append(np.stack([np.repeat(own[:, 2] & 0xFFFFFFFF, own[:, 1]), strings, np.full(len(at), doc), at]))
-            return dict(zip(("suffix", "string", "doc_id", "start"), np.concatenate(out, axis=1)))
+            suffix, string, doc, start = np.concatenate(out, axis=1)
+            spread = spread_settled(suffix, string, doc, start)
+            spread[spread <= _SPREAD] = 0
+            return {"suffix": suffix, "string": string, "doc_id": doc, "start": start, "spread": spread}
 
         return step
 
     joined = docs.join(listed, "doc_id")
-    return map_batches(joined, make, "suffix long, string long, doc_id long, start long")
+    return map_batches(joined, make, "suffix long, string long, doc_id long, start long, spread int")
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, batches: int = 2) -> DataFrame:
@@ -181,8 +220,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, batches: int = 2) -> Data
     union = lambda frames: frames[0] if len(frames) == 1 else frames[0].unionByName(union(frames[1:]))
 
     # Both uses of the texts join on doc_id, so one exchange serves them.
-    same = Window.partitionBy("suffix", "string").orderBy("doc_id", "start")
-    later = _strings(rows, union(partly), length).withColumn("nth", F.row_number().over(same)).where("nth > 1")
+    same = Window.partitionBy("suffix", "string", "spread").orderBy("doc_id", "start")
+    later = _strings(rows, union(partly), length).withColumn("nth", F.rank().over(same)).where("nth > 1 or spread > 0")
     single = later.select("doc_id", "start", F.lit(1).cast("long").alias("count"), F.col("string").alias("hash"))
     found = union(again).unionByName(single).groupBy("doc_id").agg(F.collect_set(F.struct("start", "count", "hash")).alias("found"))
 

@@ -129,9 +129,11 @@ def test_repeats_against_all_substrings(spark, docs, none):
                 gone[p : p + 100] = True
             seen.add(data[p : p + 100])
         expected[doc] = (int(gone.sum()), hashlib.sha256(np.frombuffer(data, np.uint8)[~gone].tobytes()).hexdigest())
+    df = df.union(df.where("doc_id = 7"))  # a repeated row does not repeat itself
+    expected_rows = sorted([*expected.items(), (7, expected[7])])
     for batches in (1, 3):
         rows = repeats.remove_repeats(df, 100, batches).collect()
-        assert {r["doc_id"]: (r["n_removed"], hashlib.sha256(r["kept"]).hexdigest()) for r in rows} == expected
+        assert sorted((r["doc_id"], (r["n_removed"], hashlib.sha256(r["kept"]).hexdigest())) for r in rows) == expected_rows
     assert repeats.remove_repeats(docs).count() == docs.count() and repeats.remove_repeats(none).count() == 0
 
 
