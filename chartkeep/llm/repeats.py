@@ -11,8 +11,9 @@ window.  The choice depends on the bytes alone, so two equal strings of
 for the starts of all strings that choose it, a *stretch* of the text:
 
 * a stretch whose bytes all occurred before is removed as it is;
-* where only some of a suffix's bytes occurred before, the strings of the
-  stretches that share it are compared one by one.
+* where only some of a suffix's bytes occurred before, the stretches that share
+  it are cut into blocks of a few starts and compared in the same way, and then
+  single strings are compared in the blocks that are left.
 
 A passage may stand in a third of all documents.  Each batch of rows therefore
 settles what it can by itself, and only its first rows of a key go to the task
@@ -33,7 +34,10 @@ from chartkeep.session import scratch_dir
 _SEED = 24  # bytes of a suffix that its hash covers
 _BLOCK = 1 << 20  # bytes of a text that are hashed at once
 _FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+_STARTS = 8  # in a block
 _SPREAD = 1 << 12  # tasks that the settled rows of one key can go to
+_ROW = "suffix long, stretch long, doc_id long, start long, count long, spread int"
+_FOUND = ("doc_id", "start", "count", "stretch")
 
 
 class ByteHashes:
@@ -47,10 +51,13 @@ class ByteHashes:
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self._letters[data] * self._powers[: len(data)], out=self.sums[1:])
 
+    def wide(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        value = (self.sums[end] - self.sums[start]) * self._inverse[start]
+        return value ^ (value >> np.uint64(29))
+
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """48 bits, as these are only compared among equal suffixes."""
-        value = (self.sums[end] - self.sums[start]) * self._inverse[start]
-        return (value ^ (value >> np.uint64(29))) >> np.uint64(16)
+        return self.wide(start, end) >> np.uint64(16)
 
     def every(self, length: int) -> np.ndarray:
         value = (self.sums[length:] - self.sums[: len(self.sums) - length]) * self._inverse[: len(self.sums) - length]
@@ -65,8 +72,9 @@ def _blocks(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def stretches(text: bytes, length: int) -> np.ndarray:
-    """Rows (suffix hash, stretch hash, start, number of starts) of a text."""
-    data, out = np.frombuffer(text, np.uint8), [np.zeros((4, 0), np.int64)]
+    """Rows (suffix hash, stretch hash, start, number of starts, bytes from the
+    start to the suffix) of a text."""
+    data, out = np.frombuffer(text, np.uint8), [np.zeros((5, 0), np.int64)]
     if len(data) < length:
         return out[0]
     for offset, block in _blocks(data, length):
@@ -84,7 +92,8 @@ def stretches(text: bytes, length: int) -> np.ndarray:
         start = np.flatnonzero(np.diff(chosen, prepend=-1))
         count = np.diff(start, append=len(chosen))
         whole = hashes.of(start, start + count + length - 1)
-        out.append(np.stack([seeds[chosen[start]].view(np.int64), whole.view(np.int64), start + offset, count]))
+        at = chosen[start]
+        out.append(np.stack([seeds[at].view(np.int64), whole.view(np.int64), start + offset, count, at - start]))
     return np.concatenate(out, axis=1)
 
 
@@ -115,20 +124,19 @@ def spread_settled(suffix: np.ndarray, string: np.ndarray, doc: np.ndarray, star
 
 def suffix_array(docs: DataFrame, length: int) -> DataFrame:
     """The chosen suffixes of documents: suffix, stretch, doc_id, start, count,
-    and spread (see ``spread_settled``)."""
+    lead (bytes from the start to the suffix) and spread (``spread_settled``)."""
 
     def make():
         def step(rows: dict[str, list]) -> dict[str, np.ndarray]:
             found = [stretches(t.encode(), length) for t in rows["text"]]
-            columns = np.concatenate(found, axis=1) if found else np.zeros((4, 0), np.int64)
+            columns = np.concatenate(found, axis=1) if found else np.zeros((5, 0), np.int64)
             ids = np.repeat(np.array(rows["doc_id"], np.int64), [f.shape[1] for f in found])
-            suffix, stretch, start, count = columns
-            spread = spread_settled(suffix, stretch, ids, start)
-            return {"suffix": suffix, "stretch": stretch, "doc_id": ids, "start": start, "count": count, "spread": spread}
+            out = dict(zip(("suffix", "stretch", "start", "count", "lead"), columns)) | {"doc_id": ids}
+            return out | {"spread": spread_settled(out["suffix"], out["stretch"], ids, out["start"])}
 
         return step
 
-    return map_batches(docs, make, "suffix long, stretch long, doc_id long, start long, count long, spread int")
+    return map_batches(docs, make, f"{_ROW}, lead int")
 
 
 def merge_scan(level: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -157,34 +165,43 @@ def _written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _strings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
-    """Every string of the given stretches: suffix (32 bits of its hash), string
-    (hash), doc_id, start, and spread, which is 0 unless the string is known to
-    have occurred before."""
-    listed = places.groupBy("doc_id").agg(F.collect_set(F.struct("suffix", "start", "count")).alias("places"))
+def _blocks_of_starts(docs: DataFrame, places: DataFrame, length: int, size: int) -> DataFrame:
+    """The given stretches in blocks of up to ``size`` starts, as rows like those
+    of a suffix array.
+
+    Blocks are counted from the suffix, so that equal strings lie in equal
+    blocks.  The bytes that all strings of a block share take the suffix's part:
+    where these differ, no string can be the same.
+    """
+    listed = places.groupBy("doc_id").agg(F.collect_set(F.struct("start", "count", "lead")).alias("places"))
 
     def make():
         def step(rows: dict[str, list]) -> dict[str, np.ndarray]:
-            out = [np.zeros((4, 0), np.int64)]
+            out = [np.zeros((5, 0), np.int64)]
             for doc, text, places in zip(rows["doc_id"], rows["text"], rows["places"]):
                 data = np.frombuffer(text.encode(), np.uint8)
-                wanted = np.array(sorted((p["start"], p["count"], p["suffix"]) for p in places), np.int64)
+                wanted = np.array([(p["start"], p["count"], p["lead"]) for p in places], np.int64)
                 for offset, block in _blocks(data, length):
-                    last = offset + len(block) - length
-                    own = wanted[(wanted[:, 0] >= offset) & (wanted[:, 0] + wanted[:, 1] - 1 <= last)]
-                    at = np.repeat(own[:, 0], own[:, 1])
-                    at += np.arange(len(at)) - np.repeat(np.cumsum(own[:, 1]) - own[:, 1], own[:, 1])
-                    strings = ByteHashes(block).of(at - offset, at - offset + length).view(np.int64)
-                    out.append(np.stack([np.repeat(own[:, 2] & 0xFFFFFFFF, own[:, 1]), strings, np.full(len(at), doc), at]))
-            suffix, string, doc, start = np.concatenate(out, axis=1)
-            spread = spread_settled(suffix, string, doc, start)
-            spread[spread <= _SPREAD] = 0
-            return {"suffix": suffix, "string": string, "doc_id": doc, "start": start, "spread": spread}
+                    inside = (wanted[:, 0] >= offset) & (wanted[:, 0] + wanted[:, 1] + length - 1 <= offset + len(block))
+                    start, count, lead = wanted[inside].T
+                    start = start - offset
+                    nearest = (lead - count + 1) // size
+                    n = lead // size - nearest + 1
+                    number = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(nearest, n)
+                    end = np.repeat(start + lead, n) - size * number + 1  # of the block's starts
+                    first = np.maximum(np.repeat(start, n), end - size)
+                    after = np.minimum(np.repeat(start + count, n), end)
+                    hashes = ByteHashes(block)
+                    shared = hashes.wide(end - 1, end - size + length).view(np.int64)
+                    whole = hashes.of(first, after - 1 + length).view(np.int64)
+                    out.append(np.stack([shared, whole, np.full(len(end), doc), first + offset, after - first]))
+            suffix, stretch, doc, start, count = np.concatenate(out, axis=1)
+            spread = spread_settled(suffix, stretch, doc, start)
+            return {"suffix": suffix, "stretch": stretch, "doc_id": doc, "start": start, "count": count, "spread": spread}
 
         return step
 
-    joined = docs.join(listed, "doc_id")
-    return map_batches(joined, make, "suffix long, string long, doc_id long, start long, spread int")
+    return map_batches(docs.join(listed, "doc_id"), make, _ROW)
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, batches: int = 2) -> DataFrame:
@@ -215,15 +232,16 @@ def remove_repeats(docs: DataFrame, length: int = 100, batches: int = 2) -> Data
             level = scanned.where("not again").drop("again", "partly")
         else:
             scanned = _written(scanned.where("again or partly"), "suffixes")
-        again.append(scanned.where("again").select("doc_id", "start", F.col("count"), F.col("stretch").alias("hash")))
-        partly.append(scanned.where("partly and not again").select("doc_id", "suffix", "start", "count"))
+        again.append(scanned.where("again").select(*_FOUND))
+        partly.append(scanned.where("partly and not again").select("doc_id", "start", "count", "lead"))
     union = lambda frames: frames[0] if len(frames) == 1 else frames[0].unionByName(union(frames[1:]))
 
-    # Both uses of the texts join on doc_id, so one exchange serves them.
-    same = Window.partitionBy("suffix", "string", "spread").orderBy("doc_id", "start")
-    later = _strings(rows, union(partly), length).withColumn("nth", F.rank().over(same)).where("nth > 1 or spread > 0")
-    single = later.select("doc_id", "start", F.lit(1).cast("long").alias("count"), F.col("string").alias("hash"))
-    found = union(again).unionByName(single).groupBy("doc_id").agg(F.collect_set(F.struct("start", "count", "hash")).alias("found"))
+    # All uses of the texts join on doc_id, so one exchange serves them.
+    blocks = merge_scan(None, _blocks_of_starts(rows, union(partly), length, _STARTS))
+    mixed = blocks.where("partly and not again").select("doc_id", "start", "count", F.lit(0).alias("lead"))
+    strings = merge_scan(None, _blocks_of_starts(rows, mixed, length, 1))
+    again += [found.where("again").select(*_FOUND) for found in (blocks, strings)]
+    found = union(again).groupBy("doc_id").agg(F.collect_set(F.struct(*_FOUND[1:])).alias("found"))
 
     def make():
         def step(batch: dict[str, list]) -> dict[str, list]:
@@ -244,7 +262,7 @@ def cut(text: bytes, found: list[dict], length: int) -> tuple[bytes, int, int, i
     data = np.frombuffer(text, np.uint8)
     depth = np.zeros(len(data) + 1, np.int64)
     if found:
-        start, count, hashes = np.array([(f["start"], f["count"], f["hash"]) for f in found], np.int64).T
+        start, count, hashes = np.array([(f["start"], f["count"], f["stretch"]) for f in found], np.int64).T
         end = start + count + length - 1
         for offset, block in _blocks(data, length):
             own = (start >= offset) & (end <= offset + len(block))
