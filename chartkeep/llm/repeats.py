@@ -149,10 +149,13 @@ def merge_scan(level: DataFrame | None, batch: DataFrame) -> DataFrame:
     rows = batch if level is None else level.unionByName(batch)
     same = Window.partitionBy("suffix", "spread", "stretch").orderBy("doc_id", "start")
     suffix = Window.partitionBy("suffix", "spread")
+    # A sum, as Spark would move a condition on ``spread`` alone below the
+    # exchange, and queries with other conditions could not share that.
+    settled = (F.col("spread") > _SPREAD).cast("int")
     differ = F.min("stretch").over(suffix) != F.max("stretch").over(suffix)
     return (
         rows.repartition("suffix", "spread")
-        .withColumn("again", (F.col("spread") > _SPREAD) | (F.rank().over(same) > 1))
+        .withColumn("again", F.rank().over(same) + settled > 1)
         .withColumn("partly", (F.col("spread") > 0) | differ)
     )
 
