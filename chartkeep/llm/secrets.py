@@ -2,13 +2,15 @@
 
 Some secrets have a known form.  Others only look random: a string near a
 sensitive word is compressed after its surroundings, with a dictionary of
-common identifiers, and reported if it adds about as many bytes as it has
-characters.
+common identifiers, and reported if it adds about as many bytes as a random
+string of the same length and alphabet does there.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,12 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _SENSITIVE = re.compile(r"(?i:auth|bearer|credential|private|signature|passphrase|pwd|secret|token|api.?key|login)", re.ASCII)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 
+# What random strings are written in, from few characters to many.
+_ALPHABETS = [
+    string.digits + "abcdef", string.digits + "ABCDEF", string.digits + string.ascii_lowercase,
+    string.digits + string.ascii_uppercase, string.digits + string.ascii_letters, string.digits + string.ascii_letters + "+/",
+]
+
 # Words that code and configuration around secrets consists of.
 IDENTIFIERS = """
 access account address admin api application args array async auth authorization await base64 bearer boolean bucket
@@ -51,11 +59,21 @@ class SecretFinder:
         self.compress = zstandard.ZstdCompressor(level=3, dict_data=dictionary).compress
         self.novelty, self.reach, self.around = novelty, reach, around
 
-    def marginal_bytes(self, text: str, start: int, end: int) -> int:
-        """Compressed bytes that text[start:end] adds to its surroundings."""
+    def is_novel(self, text: str, start: int, end: int) -> bool:
+        """Whether text[start:end] adds at least ``novelty`` times the
+        compressed bytes to its surroundings that a random string would.
+
+        The random string is compressed too, as its bytes a character depend
+        on its length: short ones are stored as they are, long ones packed.
+        """
         before, after = text[max(0, start - self.around) : start], text[end : end + self.around]
         bare = (before + after).encode("utf-8", "replace")
-        return len(self.compress(bare + text[start:end].encode())) - len(self.compress(bare))
+        used = set(text[start:end])
+        alphabet = next((a for a in _ALPHABETS if used.issubset(a)), _ALPHABETS[-1])
+        other = "".join(random.Random(end - start).choices(alphabet, k=end - start))
+        least = len(self.compress(bare))
+        added, most = (len(self.compress(bare + s.encode())) - least for s in (text[start:end], other))
+        return added >= self.novelty * most
 
     def known(self, text: str) -> list[tuple[str, int, int]]:
         found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
@@ -71,7 +89,7 @@ class SecretFinder:
                 at = m.end()
                 mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
                 if mixed and m.span() not in found and not any(a < m.end() and m.start() < b for _, a, b in taken):
-                    if self.marginal_bytes(text, *m.span()) >= self.novelty * len(m[0]):
+                    if self.is_novel(text, *m.span()):
                         found[m.span()] = None
         return [("novel", *span) for span in found]
 
@@ -86,7 +104,8 @@ def find_secrets(docs: DataFrame, identifiers: list[str] = IDENTIFIERS, novelty:
     """doc_id, ``known`` and ``spans``, both arrays of (kind, start, end).
 
     ``known`` has the secrets of a known form; ``spans`` adds strings near a
-    sensitive word that add at least ``novelty`` compressed bytes a character.
+    sensitive word that add at least ``novelty`` times the compressed bytes of
+    a random string.
     Ends are exclusive.  Null and empty texts have no spans; repeated rows and
     rows without an id are searched like any other.
     """
