@@ -24,7 +24,9 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-_SENSITIVE = re.compile(r"(?i:auth|bearer|credential|private|signature|passphrase|pwd|secret|token|api.?key|login)", re.ASCII)
+_SENSITIVE = re.compile(
+    r"(?i:auth|bearer|credential|private|signature|passphrase|password|passwd|pwd|secret|token|api.?key|login)", re.ASCII
+)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 
 # What random strings are written in, from few characters to many.
