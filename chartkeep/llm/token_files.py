@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,6 @@ from chartkeep.session import scratch_dir
 
 # Format 2 delta-encodes whole numbers that have no dictionary.
 _LAYOUT = {
-    "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",
     "parquet.block.size": 32 << 20,
     "parquet.page.size": 128 << 10,
@@ -34,44 +34,89 @@ _LAYOUT = {
     "parquet.enable.dictionary#n_tokens": "false",
 }
 _STORED = "file int, doc_id long, start_in_file long, n_tokens int, ids array<int>"
-# Bytes of words and of their ids that a task remembers.
-_REMEMBERED = 64 << 20
+# Bytes of words and of their ids that a worker process remembers.
+_REMEMBERED = 96 << 20
+_LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def _pieces(ids: list[int], ends: np.ndarray) -> Iterator[bytes]:
+    """The ids of consecutive words, given how many ids there are up to the end of each."""
+    coded, cuts = np.array(ids, "<u4").tobytes(), (4 * ends).tolist()
+    return map(coded.__getitem__, map(slice, [0, *cuts], cuts))
 
 
 class WordEncoder:
     """Token ids of texts, as little-endian bytes of 32-bit numbers.
 
-    Where the vocabulary drops white space, no token reaches over it.  Each word
-    then goes through the library once and is remembered.
+    Where the vocabulary drops white space and parts marks from letters, no token
+    reaches from a word to the next.  Each word then goes through the library once
+    and is remembered while it is in use.  Words of ASCII letters skip the library's
+    search for places to cut, as they have none.
     """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task a core
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.by_word = self._encode([" \t\n\r\v\f"]) == [b""] and self._encode(["a b"]) == [b"".join(self._encode(["a", "b"]))]
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.size = 0
+        added = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        blank, letters, *parts = self._encode([" \t\n\r\v\f", _LETTERS, "a, b. c", "a", ",", "b", ".", "c"])
+        apart = blank == b"" and parts[0] == b"".join(parts[1:]) and not any(c.isspace() or c in ".," for c in added)
+        self.marks = {b"": b"", b",": parts[2], b".": parts[4]}
+        self.by_word = apart and [*self._encode_letters([_LETTERS.encode()])] == [letters]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _encode_letters(self, words: list[bytes]) -> Iterator[bytes]:
+        """Ids of words of ASCII letters alone."""
+        text, normalizer = b" ".join(words).decode(), self.tokenizer.normalizer
+        found = [*map(self.tokenizer.model.tokenize, (normalizer.normalize_str(text) if normalizer else text).split(" "))]
+        return _pieces([token.id for tokens in found for token in tokens], np.cumsum([*map(len, found)]))
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Add words to the known ones.  When these are too many, they become the
+        older ones, which are forgotten next time unless they are used again."""
+        if self.size > _REMEMBERED // 2:
+            self.known, self.older, self.size = {}, self.known, 0
+        missing = words.difference(self.known)
+        added = {word: self.older[word] for word in missing.intersection(self.older)}
+        plain, stems, others = [], [], []
+        for word in missing.difference(self.older):
+            stem = word[:-1] if word.endswith((b".", b",")) else word
+            if stem.isalpha():  # of bytes: ASCII letters
+                plain.append(word)
+                stems.append(stem)
+            else:
+                others.append(word)
+        if plain:
+            added.update((word, ids + self.marks[word[len(stem) :]]) for word, stem, ids in zip(plain, stems, self._encode_letters(stems)))
+        if others:
+            # One call for all words; the library says which word each id belongs to.
+            found = self.tokenizer.encode([word.decode() for word in others], is_pretokenized=True, add_special_tokens=False)
+            ends = np.searchsorted(found.word_ids, np.arange(len(others)), side="right")
+            added.update(zip(others, _pieces(found.ids, ends)))
+        self.known.update(added)
+        self.size += 100 * len(added) + sum(map(len, added)) + sum(map(len, added.values()))
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of texts in UTF-8."""
         if not self.by_word:
-            return self._encode(texts)
+            return self._encode([text.decode() for text in texts])
         # Splitting bytes cuts at ASCII white space alone, which every such vocabulary drops.
-        words = [text.encode().split() for text in texts]
-        if self.size > _REMEMBERED:
-            self.known.clear()
-            self.size = 0
-        new = list(set().union(*words) - self.known.keys())
-        if new:
-            ids = self._encode([word.decode() for word in new])
-            self.known.update(zip(new, ids))
-            self.size += sum(map(len, new)) + sum(map(len, ids)) + 100 * len(new)
+        words = [text.split() for text in texts]
+        self._learn(set().union(*words))
         return [b"".join(map(self.known.__getitem__, one)) for one in words]
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> WordEncoder:
+    """One encoder a worker process, so that its tasks share the known words."""
+    return WordEncoder(vocabulary)
+
+
 def write_token_ids(docs: DataFrame, vocabulary: str, path: str, end_id: int | None = None) -> None:
     """Encode the whole texts and write them to a new folder ``path``.
 
@@ -87,11 +132,11 @@ def write_token_ids(docs: DataFrame, vocabulary: str, path: str, end_id: int | N
     ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, total = WordEncoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, total = _encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 piece = batch.slice(at, 500)
-                coded = [ids + end for ids in encoder.encode(piece.column("text").to_pylist())]
+                coded = [ids + end for ids in encoder.encode(piece.column("text").cast(pa.binary()).to_pylist())]
                 ends = np.cumsum([0, *(len(ids) // 4 for ids in coded)])
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), "<i4")))
                 columns = [
