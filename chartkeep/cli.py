@@ -36,13 +36,13 @@ def _session() -> SparkSession:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="chartkeep")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("daily", "backfill", "replay", "query"):
+    for name in ("daily", "late", "backfill", "replay", "query"):
         p = sub.add_parser(name)
         p.add_argument("--raw", required=True, help="folder of raw tables")
         if name != "query":
             p.add_argument("--out", required=True, help="warehouse folder")
-        if name == "daily":
-            p.add_argument("--day", required=True)
+        if name in ("daily", "late"):
+            p.add_argument("--day", required=True, help="run date" if name == "daily" else "run dates, joined by commas")
             p.add_argument("--allow-empty", action="store_true")
         if name == "query":
             p.add_argument("--name", required=True)
@@ -54,6 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     checkpoint_root(spark)
     if args.command == "daily":
         result = jobs.daily_warehouse_load(spark, args.raw, args.out, args.day, allow_empty=args.allow_empty)
+    elif args.command == "late":
+        result = jobs.load_late_run_dates(spark, args.raw, args.out, args.day.split(","), allow_empty=args.allow_empty)
     elif args.command == "backfill":
         result = jobs.backfill_warehouse(spark, args.raw, args.out)
     elif args.command == "replay":

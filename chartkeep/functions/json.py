@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 def parse_body(body: Column) -> Column:
     """The body as a variant; NULL unless it is exactly one JSON value.
 
-    The variant parser stops at the end of the first value, so text after it
-    is found by counting the values between brackets."""
-    one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    return F.when(one_value, F.try_parse_json(body))
+    The variant parser stops at the end of the first value.  So the body is read as
+    the first element of a list whose second one is a hash of the body: text after
+    the value would close the list early or push the hash away."""
+    mark = F.xxhash64(body)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
+    # The lambda's argument is the parsed pair, so each body is parsed once.
+    return F.transform(F.array(pair), lambda p: F.when(member(p, "$[1]", "bigint") == mark, member(p, "$[0]")))[0]
 
 
 def is_bad_json(body: Column) -> Column:
@@ -46,6 +49,13 @@ def list_member(value: Column, path: str) -> Column:
     return F.coalesce(member(value, path, "array<variant>"), F.when(is_object(single), F.array(single)))
 
 
+def digits_member(value: Column, path: str) -> Column:
+    """A member that is a JSON integer or a string, as text; NULL for anything
+    else, such as 5.0."""
+    found = member(value, path)
+    return F.when(F.schema_of_variant(found).isin("BIGINT", "STRING"), member(value, path, "string"))
+
+
 def digits_to_long(value: Column) -> Column:
     """A counter given as a JSON integer or a string of ASCII digits, as
     BIGINT; NULL for anything else ('', 'n/a', '-', fractions, overflow)."""

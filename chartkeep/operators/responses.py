@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartkeep.functions.json import digits_to_int, digits_to_long, is_object, list_member, member, parse_body, text_member
+from chartkeep.functions.json import digits_member, digits_to_int, digits_to_long, is_object, list_member, member, parse_body, text_member
 
 
 @dataclass(frozen=True)
@@ -65,9 +65,9 @@ def _typed_elements(method: Method, items: Column) -> Column:
 
         def track(e: Column) -> Column:
             name = text_member(e, "$.name")
-            plays = digits_to_long(member(e, "$.playcount", "string"))
-            listeners = digits_to_long(member(e, "$.listeners", "string"))
-            rank = digits_to_int(member(e, "$['@attr'].rank", "string"))
+            plays = digits_to_long(digits_member(e, "$.playcount"))
+            listeners = digits_to_long(digits_member(e, "$.listeners"))
+            rank = digits_to_int(digits_member(e, "$['@attr'].rank"))
             valid = name.isNotNull() & plays.isNotNull() & listeners.isNotNull() & rank.isNotNull()
             return F.struct(
                 name.alias("name"),
@@ -81,7 +81,7 @@ def _typed_elements(method: Method, items: Column) -> Column:
 
     def album(e: Column) -> Column:
         name = text_member(e, "$.name")
-        plays = digits_to_long(member(e, "$.playcount", "string"))
+        plays = digits_to_long(digits_member(e, "$.playcount"))
         return F.struct(
             name.alias("name"),
             plays.alias("playcount"),
@@ -134,8 +134,8 @@ def classify(method: Method, responses: DataFrame) -> DataFrame:
             (~is_object(member(body, root))).alias("__no_shape"),
             F.struct(
                 text_member(body, f"{root}.name").alias("response_name"),
-                digits_to_long(member(body, f"{root}.stats.listeners", "string")).alias("listeners"),
-                digits_to_long(member(body, f"{root}.stats.playcount", "string")).alias("playcount"),
+                digits_to_long(digits_member(body, f"{root}.stats.listeners")).alias("listeners"),
+                digits_to_long(digits_member(body, f"{root}.stats.playcount")).alias("playcount"),
             ).alias("payload"),
         )
         value_bad = F.col("payload.listeners").isNull() | F.col("payload.playcount").isNull()

@@ -67,9 +67,11 @@ def used_artist_info(artist_responses: DataFrame, chart: DataFrame, calendar: Da
 
 
 def stage_artists(artist_responses: DataFrame, chart: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per chart row with a usable artist-info response."""
+    """One row per artist on a tag's chart with a usable artist-info response.  A
+    name that is listed twice keeps its best rank."""
     chosen = choose_per_request(ARTIST, classified_final("artist", artist_responses, calendar))
-    joined = chart.join(
+    listed = chart.groupBy("stats_date", "tag", "name").agg(F.min("rank").alias("rank"))
+    joined = listed.join(
         chosen.withColumnRenamed("artist", "name"), ["stats_date", "tag", "name"], "inner"
     )
     return joined.select(

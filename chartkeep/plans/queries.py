@@ -411,6 +411,12 @@ def daily_warehouse_load(spark, raw_dir, out_dir: str | None = None, day=None, a
     return jobs.daily_warehouse_load(spark, raw_dir, out_dir, day, allow_empty=allow_empty)
 
 
+def load_late_run_dates(spark, raw_dir, out_dir: str | None = None):
+    """The track dimension after loading every run date as it arrived, with the
+    number of times that each version's date was loaded."""
+    return jobs.load_in_order_of_arrival(spark, raw_dir, out_dir or scratch_dir(spark, "arrivals"))
+
+
 def backfill_warehouse(spark, raw_dir, out_dir: str | None = None):
     return jobs.backfill_warehouse(spark, raw_dir, out_dir or scratch_dir(spark, "backfill"))
 

@@ -8,10 +8,13 @@ staging never touches the track or album responses.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chartkeep import schemas
 from chartkeep.operators import dims as dimops
@@ -20,40 +23,69 @@ from chartkeep.operators import scd2
 from chartkeep.operators import staging
 from chartkeep.operators.calendar import run_calendar
 from chartkeep.session import apply_conf
+from chartkeep.sources import warehouse as store
 from chartkeep.sources.raw import RawTables
 
 
 class Warehouse:
     """Derived tables of the warehouse, computed from the raw tables."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str, paths: dict[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw_dir: str,
+        paths: dict[str, str] | None = None,
+        stored: str | None = None,
+        days: Iterable[dt.date] | None = None,
+    ):
+        """``stored`` is a warehouse folder: dates staged there are read from it, and
+        responses are parsed for the other dates only.  ``days`` limits the
+        warehouse to these run dates, as if there had been no others."""
         apply_conf(spark)
         self.spark = spark
         self.raw = RawTables(spark, raw_dir, paths)
+        self.stored = stored
+        self.days = None if days is None else set(days)
 
     # ------------------------------------------------------------- inputs
     @cached_property
     def calendar(self) -> DataFrame:
         """The run calendar, computed once and kept as a small local table:
         it has one row per day, and every staging plan broadcasts it."""
-        rows = run_calendar(self.raw.run_attempts).collect()
-        return self.spark.createDataFrame(rows, schemas.RUN_CALENDAR)
+        rows = run_calendar(self.raw.run_attempts).orderBy("run_date").collect()
+        kept = [row.asDict() for row in rows if self.days is None or row["run_date"] in self.days]
+        numbered = [{**row, "run_seq": seq} for seq, row in enumerate(kept, 1)]
+        return self.spark.createDataFrame(numbered, schemas.RUN_CALENDAR)
 
     @cached_property
     def chart(self) -> DataFrame:
         return staging.extract_tag_charts(self.raw.chart_responses, self.calendar)
 
+    def _staged(self, table: str, schema: T.StructType, stage: Callable, responses: str) -> DataFrame:
+        """A staging table: stored dates as stored, the others from responses."""
+        if self.stored is None:
+            return stage(self.raw.table(responses), self.chart, self.calendar)
+        path = f"{self.stored.rstrip('/')}/{table}"
+        wanted = set(self.run_dates())
+        known = wanted & set(store.partition_days(self.spark, path, "stats_date"))
+        rows = store.read_table(self.spark, path, schema).where(F.col("stats_date").isin(sorted(known)))
+        if known == wanted:
+            return rows
+        rest = self.calendar.where(F.col("run_date").isin(sorted(wanted - known)))
+        chart = staging.extract_tag_charts(self.raw.chart_responses, rest)
+        return rows.unionByName(stage(self.raw.table(responses), chart, rest))
+
     @cached_property
     def staged_artists(self) -> DataFrame:
-        return staging.stage_artists(self.raw.artist_responses, self.chart, self.calendar)
+        return self._staged("staging_artists_daily", schemas.STAGING_ARTISTS, staging.stage_artists, "artist_responses")
 
     @cached_property
     def staged_tracks(self) -> DataFrame:
-        return staging.stage_tracks(self.raw.track_responses, self.chart, self.calendar)
+        return self._staged("staging_tracks_daily", schemas.STAGING_TRACKS, staging.stage_tracks, "track_responses")
 
     @cached_property
     def staged_albums(self) -> DataFrame:
-        return staging.stage_albums(self.raw.album_responses, self.chart, self.calendar)
+        return self._staged("staging_albums_daily", schemas.STAGING_ALBUMS, staging.stage_albums, "album_responses")
 
     @cached_property
     def track_candidates(self) -> DataFrame:

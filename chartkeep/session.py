@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.int96RebaseModeInWrite": "CORRECTED",
+    # A response with a repeated member is read, with the last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

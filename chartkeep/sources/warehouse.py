@@ -8,6 +8,8 @@ others alone.  Dimensions store their versions without the closing columns;
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -44,6 +46,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).option("basePath", path).parquet(path).select([f.name for f in schema.fields])
 
 
+def partition_days(spark: SparkSession, path: str, partition_col: str) -> list[dt.date]:
+    """The days that have a partition, empty ones included, in order."""
+    fs, root = _hadoop_path(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
+    prefix = f"{partition_col}="
+    return sorted(dt.date.fromisoformat(n.removeprefix(prefix)) for n in names if n.startswith(prefix))
+
+
 def _day_files(spark: SparkSession, path: str, partition_col: str, days: list) -> dict[str, set[str]]:
     fs, root = _hadoop_path(spark, path)
     folders = {str(day): root.suffix(f"/{partition_col}={day}") for day in days}

@@ -1,15 +1,18 @@
 """Write-side jobs: reruns change nothing, restarts resume, round trips
 return what was written."""
 
+import datetime as dt
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from chartkeep.plans import jobs
 from chartkeep.plans import queries as q
 from chartkeep.plans.warehouse import Warehouse
 from chartkeep.sources import snapshots
+from chartkeep.sources import warehouse as store
 from chartkeep.sources.fetch import fetch_distributed, tag_chart_requests
 from chartkeep.streaming import health
 
@@ -94,14 +97,64 @@ def test_csv_keeps_awkward_names(spark, workdir):
         assert [(r["name"], r["playcount"]) for r in back] == [(n, plays) for n in names]
 
 
-def test_a_late_date_gives_the_same_warehouse(spark, sf_small, workdir):
+def test_a_late_date_gives_the_same_warehouse_after_stops(spark, sf_small, workdir, monkeypatch):
     days = Warehouse(spark, sf_small).run_dates()[:3]
-    ordered, late = f"{workdir}/ordered", f"{workdir}/late"
-    for day in days:
-        jobs.daily_warehouse_load(spark, sf_small, ordered, day, allow_empty=True)
-    for day in (days[0], days[2]):
-        jobs.daily_warehouse_load(spark, sf_small, late, day, allow_empty=True)
-    loaded = jobs.load_late_run_dates(spark, sf_small, late, [days[1]], allow_empty=True)
-    assert {r["day"] for r in loaded.collect()} == set(days[1:])
+    jobs.load_late_run_dates(spark, sf_small, workdir, [days[0], days[2]], allow_empty=True)
+    with pytest.raises(jobs.LateDateError):
+        jobs.daily_warehouse_load(spark, sf_small, workdir, days[1], allow_empty=True)
+    written, write = [], store.write_partitions
+
+    def stopping(df, path, *args, **kwargs):
+        if len(written) == stop:
+            raise InterruptedError
+        written.append(path)
+        write(df, path, *args, **kwargs)
+
+    # Stop the late load while it stages, and its repeat between the dimensions.
+    monkeypatch.setattr(store, "write_partitions", stopping)
+    stop = 3
+    with pytest.raises(InterruptedError):
+        jobs.load_late_run_dates(spark, sf_small, workdir, [days[1]], allow_empty=True)
+    stop = 10
+    with pytest.raises(InterruptedError):
+        jobs.finish_loads(spark, sf_small, workdir)
+    monkeypatch.undo()
+    # The next load of any kind completes the stored list first.
+    jobs.daily_warehouse_load(spark, sf_small, workdir, days[2], allow_empty=True)
+    assert jobs.completed(spark, workdir, jobs.LOADS) == {"1", "2"}
+    want = Warehouse(spark, sf_small, days=days)
     for table in jobs.WAREHOUSE_TABLES:
-        assert _rows(jobs.read_stored(spark, late, table)) == _rows(jobs.read_stored(spark, ordered, table)), table
+        stored = jobs.read_stored(spark, workdir, table)
+        rebuilt = getattr(want, table.replace("staging", "staged").removesuffix("_daily"))
+        assert _rows(stored) == _rows(rebuilt.select(stored.columns)), table
+    # The next day reads one partition of each state.
+    state = jobs.current_state(spark, workdir, "dim_tracks", days[2] + dt.timedelta(days=1))
+    assert all(f"as_of={days[2]}" in file for file in state.inputFiles())
+
+
+def test_stored_dates_give_the_same_tables(spark, sf_small, workdir):
+    plain = Warehouse(spark, sf_small)
+    days = plain.run_dates()
+    want = {t: _rows(getattr(plain, t)) for t in ("staged_tracks", "fact_albums", "dim_artists")}
+    for stored in ([], days[:2], days):
+        if stored:
+            jobs.write_tables(plain, workdir, list(jobs.STAGING), stored)
+        wh = Warehouse(spark, sf_small, stored=workdir)
+        assert {t: _rows(getattr(wh, t).select(getattr(plain, t).columns)) for t in want} == want
+    assert "track_responses" not in wh.staged_tracks._jdf.queryExecution().toString()
+
+
+def test_loads_in_order_of_arrival(spark, sf_small, workdir, monkeypatch):
+    """The last run date is made to arrive first, and the second one last."""
+    day = F.dayofmonth("run_date")
+    attempts = Warehouse(spark, sf_small).raw.run_attempts
+    days = Warehouse(spark, sf_small).run_dates()[:4]
+    shift = F.when(F.col("run_date") == F.lit(days[3]), -90).when(F.col("run_date") == F.lit(days[1]), 90).otherwise(0)
+    moved = attempts.where(F.col("run_date").isin(days)).withColumn("started_at", F.col("started_at") + F.make_dt_interval(shift + 0 * day))
+    path = f"{workdir}/run_attempts"
+    moved.write.parquet(path)
+    monkeypatch.setattr(jobs, "Warehouse", lambda s, raw, paths=None, **limits: Warehouse(s, raw, {"run_attempts": path}, **limits))
+    rows = jobs.load_in_order_of_arrival(spark, sf_small, f"{workdir}/out").collect()
+    assert {r["effective_date"]: r["loads"] for r in rows} == dict(zip(days, (1, 1, 2, 4)))
+    want = Warehouse(spark, sf_small, {"run_attempts": path}).dim_tracks
+    assert sorted((tuple(r)[:-1] for r in rows), key=str) == _rows(want)

@@ -8,7 +8,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from chartkeep.functions.json import is_bad_json
 from chartkeep.operators import staging
 from chartkeep.operators.calendar import run_calendar
 
@@ -171,3 +173,32 @@ def test_an_odd_element_is_rejected_alone(spark):
     row = _staged(spark, "tracks", [f'{{"toptracks":{{"track":["stray",{good},{good.replace(chr(34) + "t" + chr(34), "123")}]}}}}'])[0]
     assert row["reason"] == "bad_value" and row["usable"]
     assert [(e["name"], e["playcount"], e["valid"]) for e in row["payload"]] == [(None, None, False), ("t", 5, True), (None, 5, False)]
+
+
+@pytest.mark.parametrize(
+    "body, parses",
+    [
+        ('{"a":1}', True), (' \n[1, 2] ', True), ("null", True), ('"x"', True), ("7", True), ('{"a":1,"a":2}', True),
+        ('{"a":1}]', False), ('{"a":1}],[', False), ('{"a":1}{"a":1}', False), ('{"a":1},{"a":1}', False), ('{"a":1},', False),
+        ('{"a":1}}', False), ('{"a":', False), ("", False), ("  ", False), ("<html>", False), ("1],[2", False),
+    ],
+)
+def test_a_body_is_exactly_one_value(spark, body, parses):
+    row = spark.createDataFrame([(body,)], "body string").select(is_bad_json(F.col("body"))).first()
+    assert row[0] is not parses
+
+
+def test_fractions_are_no_counters_and_repeated_members_no_fault(spark):
+    item = '{"name":"%s","playcount":%s,"listeners":"1","@attr":{"rank":1},"url":"a","url":"b"}'
+    bodies = ",".join(item % pair for pair in [("whole", "5"), ("text", '"6"'), ("fraction", "5.0"), ("power", "5e0"), ("truth", "true")])
+    found = _staged(spark, "tracks", ['{"toptracks":{"track":[%s]}}' % bodies])[0]
+    assert found["reason"] == "bad_value"
+    assert [(e["name"], e["playcount"]) for e in found["payload"] if e["valid"]] == [("whole", 5), ("text", 6)]
+
+
+def test_a_name_listed_twice_is_staged_once(spark):
+    cal = calendar(spark)
+    chart = staging.extract_tag_charts(chart_rows(spark, ["Rush", "Cher", "Rush"]), cal)
+    info = json.dumps({"artist": {"name": "Rush", "stats": {"listeners": "10", "playcount": "20"}}})
+    staged = staging.stage_artists(per_artist(spark, [(1, "Rush", 200, info)]), chart, cal).collect()
+    assert [(r["name"], r["rank"]) for r in staged] == [("Rush", 1)]
