@@ -6,7 +6,7 @@ CTEs.  Where a report takes parameters, the SQL derives the same defaults
 as the query functions (latest run date, busiest label, and so on).
 """
 
-from chartkeep.operators.dims_sql import DIM_CTES
+from chartkeep.operators.dims_sql import DIM_CTES, REBUILD_DIM_TRACKS_SQL
 
 _W = "WITH " + DIM_CTES + ",\n"
 
@@ -316,6 +316,29 @@ SELECT table_name, day, CAST(count(*) AS BIGINT) AS rows FROM (
 ) GROUP BY ALL
 """
 
+RESTORE_LOST_TABLES_SQL = _W + """
+x AS (SELECT 1)
+SELECT table_name, day, CAST(count(*) AS BIGINT) AS rows, CAST(sum(playcount) AS BIGINT) AS plays FROM (
+  SELECT 'dim_artists' AS table_name, effective_date AS day, playcount FROM dim_artists
+  UNION ALL SELECT 'dim_tracks', effective_date, playcount FROM dim_tracks
+  UNION ALL SELECT 'dim_albums', effective_date, playcount FROM dim_albums
+  UNION ALL SELECT 'fact_tracks', stats_date, playcount FROM fact_tracks
+  UNION ALL SELECT 'fact_albums', stats_date, playcount FROM fact_albums
+) GROUP BY ALL
+"""
+
+LOAD_LATE_RUN_DATES_SQL = """
+WITH arrivals AS (
+  SELECT run_date, row_number() OVER (ORDER BY final.started_at, final.attempt_id) AS arrived FROM (
+    SELECT run_date, arg_max({'started_at': started_at, 'attempt_id': attempt_id}, (try_number, attempt_id)) AS final
+    FROM run_attempts WHERE state = 'success' GROUP BY run_date)
+), loads AS (
+  SELECT a.run_date, CAST(1 + count(b.run_date) AS INT) AS loads
+  FROM arrivals a LEFT JOIN arrivals b ON b.run_date < a.run_date AND b.arrived > a.arrived GROUP BY a.run_date
+)
+SELECT d.*, loads FROM (""" + REBUILD_DIM_TRACKS_SQL.strip().rstrip(";") + """) d JOIN loads ON run_date = effective_date
+"""
+
 DAILY_WAREHOUSE_LOAD_SQL = _W + """
 d AS (SELECT max(run_date) AS day FROM calendar)
 SELECT t.table_name, CAST(coalesce(n, 0) AS BIGINT) AS rows FROM (VALUES

@@ -421,6 +421,12 @@ def backfill_warehouse(spark, raw_dir, out_dir: str | None = None):
     return jobs.backfill_warehouse(spark, raw_dir, out_dir or scratch_dir(spark, "backfill"))
 
 
+def restore_lost_tables(spark, raw_dir, out_dir: str | None = None, lost: list | None = None):
+    """Rows and plays per table and day after the dimensions and facts were
+    restored from backups of the staging tables."""
+    return jobs.restore_tables(spark, raw_dir, out_dir or scratch_dir(spark, "restore"), lost)
+
+
 def replay_daily_history(spark, raw_dir, out_dir: str | None = None):
     return jobs.replay_daily_history(spark, raw_dir, out_dir or scratch_dir(spark, "replay"))
 

@@ -38,9 +38,10 @@ class Warehouse:
         stored: str | None = None,
         days: Iterable[dt.date] | None = None,
     ):
-        """``stored`` is a warehouse folder: dates staged there are read from it, and
-        responses are parsed for the other dates only.  ``days`` limits the
-        warehouse to these run dates, as if there had been no others."""
+        """``stored`` is what stands before the names of stored staging tables, such as
+        ``/warehouse/``: their dates are read from them, and responses are parsed for
+        the other dates only.  ``days`` limits the warehouse to these run dates, as if
+        there had been no others."""
         apply_conf(spark)
         self.spark = spark
         self.raw = RawTables(spark, raw_dir, paths)
@@ -65,7 +66,7 @@ class Warehouse:
         """A staging table: stored dates as stored, the others from responses."""
         if self.stored is None:
             return stage(self.raw.table(responses), self.chart, self.calendar)
-        path = f"{self.stored.rstrip('/')}/{table}"
+        path = self.stored + table
         wanted = set(self.run_dates())
         known = wanted & set(store.partition_days(self.spark, path, "stats_date"))
         rows = store.read_table(self.spark, path, schema).where(F.col("stats_date").isin(sorted(known)))

@@ -139,7 +139,7 @@ def test_stored_dates_give_the_same_tables(spark, sf_small, workdir):
     for stored in ([], days[:2], days):
         if stored:
             jobs.write_tables(plain, workdir, list(jobs.STAGING), stored)
-        wh = Warehouse(spark, sf_small, stored=workdir)
+        wh = Warehouse(spark, sf_small, stored=f"{workdir}/")
         assert {t: _rows(getattr(wh, t).select(getattr(plain, t).columns)) for t in want} == want
     assert "track_responses" not in wh.staged_tracks._jdf.queryExecution().toString()
 
@@ -158,3 +158,20 @@ def test_loads_in_order_of_arrival(spark, sf_small, workdir, monkeypatch):
     assert {r["effective_date"]: r["loads"] for r in rows} == dict(zip(days, (1, 1, 2, 4)))
     want = Warehouse(spark, sf_small, {"run_attempts": path}).dim_tracks
     assert sorted((tuple(r)[:-1] for r in rows), key=str) == _rows(want)
+
+
+def test_restored_tables_equal_the_lost_ones(spark, sf_small, workdir):
+    days = Warehouse(spark, sf_small).run_dates()
+    counts = jobs.restore_tables(spark, sf_small, workdir)
+    plain = Warehouse(spark, sf_small)
+    for table in ("dim_tracks", "fact_albums"):
+        stored = jobs.read_stored(spark, workdir, table)
+        assert _rows(stored) == _rows(getattr(plain, table).select(stored.columns))
+    once = _rows(counts)
+    # With backups, responses do not matter; days that were not lost are not written.
+    files = set(jobs.read_stored(spark, workdir, "dim_albums").inputFiles())
+    no_responses = f"{workdir}/raw"
+    plain.raw.run_attempts.write.parquet(f"{no_responses}/run_attempts.parquet")
+    assert _rows(jobs.restore_tables(spark, no_responses, workdir, lost=days[-1:])) == [r for r in once if r[1] == days[-1]]
+    again = set(jobs.read_stored(spark, workdir, "dim_albums").inputFiles())
+    assert {f for f in files if f"={days[-1]}" not in f} == {f for f in again if f"={days[-1]}" not in f}
