@@ -20,8 +20,9 @@ from chartkeep.llm.common import read_table
 
 _BLOCK_ROWS = 1 << 16
 _QUERY_ROWS = 256
-# Larger components saturate, so that sums of products stay within 64 bits.
-_LARGEST = 1 << 26
+# No product of two vectors exceeds the largest squared length, which must stay
+# below this for scores to fit in 64 bits; half the range is left for rounding.
+_LONGEST = 2.0**62
 
 
 def quantise(embedding: Column, scale: int = 64) -> Column:
@@ -29,10 +30,9 @@ def quantise(embedding: Column, scale: int = 64) -> Column:
     empty, or has a null or non-finite component."""
     values = F.transform(embedding, lambda x: x.cast("double"))
     finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    limit = float(_LARGEST)
-    whole = F.transform(
-        values, lambda x: F.greatest(F.lit(-limit), F.least(F.lit(limit), F.floor(x * scale).cast("double"))).cast("int")
-    )
+    # Far outside of 64 bits, the value only has to stay too large.
+    bounded = lambda x: F.greatest(F.lit(-(2.0**62)), F.least(F.lit(2.0**62), x * scale))
+    whole = F.transform(values, lambda x: F.floor(bounded(x)).cast("long"))
     return F.when(finite & (F.size(values) > 0), whole)
 
 
@@ -113,14 +113,19 @@ def top_k(vectors: DataFrame, queries: Column, k: int, id_col: str = "vec_id", v
     Ties go to the smaller id, and a query with fewer than k candidates gets
     them all.  Rows without an id and unusable vectors (see ``quantise``) take
     no part.  Only vectors of equal length are compared.  Rows that repeat id
-    and vector count once.  Other columns are ignored.
+    and vector count once.  Other columns are ignored.  Vectors so long that a
+    score might not fit in 64 bits raise an error.
     """
     rows = (
         vectors.select(F.col(id_col).cast("long").alias("id"), quantise(F.col(vector_col)).alias("v"), queries.alias("asks"))
         .where("id is not null and v is not null")
         .distinct()
     )
-    blocks = max(1, -(-rows.count() // _BLOCK_ROWS))
+    length = F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    n_rows, longest = rows.agg(F.count(F.lit(1)), F.max(length)).first()
+    if n_rows and longest >= _LONGEST:
+        raise OverflowError("scores of these vectors may not fit in 64 bits")
+    blocks = max(1, -(-n_rows // _BLOCK_ROWS))
     asking = rows.where("asks")
     parts = max(1, -(-asking.count() // _QUERY_ROWS))
 
@@ -135,7 +140,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int, id_col: str = "vec_id", v
             "width": pa.array([flat.shape[1]], pa.int32()),
             "part": table["part"].slice(0, 1).cast(pa.int32()),
             "ids": pa.array([table["id"].to_numpy()[order].tobytes()], pa.binary()),
-            "flat": pa.array([flat.astype("<i4").tobytes()], pa.binary()),
+            "flat": pa.array([flat.astype("<i8").tobytes()], pa.binary()),
         })
 
     packed = "width int, part int, ids binary, flat binary"
@@ -148,7 +153,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int, id_col: str = "vec_id", v
 
     def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         ids = np.frombuffer(table["ids"][0].as_py(), "<i8")
-        return ids, np.frombuffer(table["flat"][0].as_py(), "<i4").astype(np.int64).reshape(len(ids), -1)
+        return ids, np.frombuffer(table["flat"][0].as_py(), "<i8").reshape(len(ids), -1)
 
     def search(blocks_side: pa.Table, queries_side: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, ...]] = []
