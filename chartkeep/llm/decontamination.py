@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 
 from chartkeep.llm.common import id_and_text, map_batches, map_columns, read_table
 
-_WORD = re.compile(r"\w+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[^\W{_UNSPACED}]+|(?!\W)[{_UNSPACED}]")
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so that powers never vanish
 
 
 def words(text: str) -> list[str]:
-    """Lower-case words; punctuation and spacing do not count."""
+    """Lower-case words, or single characters in scripts without spaces;
+    punctuation and spacing do not count."""
     return _WORD.findall(text.lower())
 
 
@@ -51,35 +54,44 @@ class TileIndex:
         split = [(item, words(text or "")) for item, text in items]
         self.vocabulary = {w: i for i, w in enumerate(sorted({w for _, ws in split for w in ws}), 1)}
         self.items = [(item, np.array([self.vocabulary[w] for w in ws], np.uint64)) for item, ws in split]
-        hashes = [rolling_hashes(tokens, seed) for _, tokens in self.items]
-        flat = np.concatenate([*hashes, np.zeros(0, np.uint64)])
-        owner = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
-        place = np.concatenate([*map(np.arange, map(len, hashes)), np.zeros(0, np.int64)]).astype(np.int64)
+        # An item shorter than a seed is one whole seed of its own length.
+        by_length: defaultdict[int, list[int]] = defaultdict(list)
+        for k, (_, tokens) in enumerate(self.items):
+            if len(tokens):
+                by_length[min(seed, len(tokens))].append(k)
+        self.seeds = {length: self._sorted_seeds(length, owners) for length, owners in by_length.items()}
+
+    def _sorted_seeds(self, length: int, owners: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of all runs of ``length`` words of these items, with item and place."""
+        hashes = [rolling_hashes(self.items[k][1], length) for k in owners]
+        flat = np.concatenate(hashes)
+        owner = np.repeat(owners, [len(h) for h in hashes])
+        place = np.concatenate([np.arange(len(h)) for h in hashes])
         order = np.argsort(flat, kind="stable")
-        self.hashes, self.owner, self.place = flat[order], owner[order], place[order]
+        return flat[order], owner[order], place[order]
 
     def matches(self, text: str) -> list[tuple[int, float, int, int]]:
         """(item id, covered share, tiles, longest tile) of items with a seed in the text."""
         found = words(text)
         tokens = np.fromiter(map(self.vocabulary.get, found, repeat(0)), np.uint64, len(found))
-        hashes = rolling_hashes(tokens, self.seed)
         # Words that no item has are 0: skip the runs that hold one.
         unknown = np.concatenate(([0], np.cumsum(tokens == 0)))
-        at = np.flatnonzero(unknown[self.seed :] == unknown[: len(hashes)]) if len(hashes) else []
-        if not len(at):
-            return []
-        first = np.searchsorted(self.hashes, hashes[at], "left")
-        last = np.searchsorted(self.hashes, hashes[at], "right")
-        runs: defaultdict[int, list[tuple[int, int]]] = defaultdict(list)
-        for i, a, b in zip(at.tolist(), first.tolist(), last.tolist()):
-            for hit in range(a, b):
-                runs[int(self.owner[hit])].append((i, int(self.place[hit])))
         out = []
-        for k, seeds in runs.items():
-            item, own = self.items[k]
-            tiles = tile(tokens, own, seeds, self.seed)
-            if tiles:
-                out.append((item, sum(tiles) / len(own), len(tiles), max(tiles)))
+        for length, (known, owner, place) in self.seeds.items():
+            hashes = rolling_hashes(tokens, length)
+            at = np.flatnonzero(unknown[length:] == unknown[: len(hashes)]) if len(hashes) else []
+            if not len(at):
+                continue
+            first, last = (np.searchsorted(known, hashes[at], side) for side in ("left", "right"))
+            runs: defaultdict[int, list[tuple[int, int]]] = defaultdict(list)
+            for i, a, b in zip(at.tolist(), first.tolist(), last.tolist()):
+                for hit in range(a, b):
+                    runs[int(owner[hit])].append((i, int(place[hit])))
+            for k, seeds in runs.items():
+                item, own = self.items[k]
+                tiles = tile(tokens, own, seeds, length)
+                if tiles:
+                    out.append((item, sum(tiles) / len(own), len(tiles), max(tiles)))
         return out
 
 
@@ -136,8 +148,8 @@ def contaminated(
     more.  Items go to the tasks in blocks of about ``block_bytes`` of text;
     a larger benchmark takes more passes over the documents.
 
-    Null and empty texts match nothing, and items with fewer words than a seed
-    are not searched.  Repeated documents and rows without an id are matched
+    Null and empty texts match nothing.  An item with fewer words than a seed
+    must occur as a whole.  Repeated documents and rows without an id are matched
     like any other; repeated items count once.  Empty tables give no rows.
     """
     rows, out = id_and_text(docs), None

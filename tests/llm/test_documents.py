@@ -101,6 +101,26 @@ def test_top_k(spark):
     assert not got and topk.top_k(df.limit(0), F.lit(True), 7).count() == 0
 
 
+def test_top_k_of_large_components(spark):
+    rows = [(0, [1.0, 1.0]), (1, [1.9e6, -3.0]), (2, [1.5e6, 0.0]), (3, [-2.5e6, 7.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in topk.top_k(df, F.col("vec_id") == 0, 3).orderBy("rank").collect()]
+    exact = sorted(((-64 * 64 * int(sum(v)), i) for i, v in rows[1:]))
+    assert got == [(0, rank, i, -score) for rank, (score, i) in enumerate(exact, 1)]
+    for large in (1e9, 1e300, -1e300):
+        with pytest.raises(OverflowError):
+            topk.top_k(df.union(spark.createDataFrame([(4, [large, 0.0])], df.schema)), F.col("vec_id") == 0, 3)
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = spark.createDataFrame([(1, "Zebra crossing"), (2, "春眠不覚暁処処聞啼鳥"), (3, "?!"), (4, None)], "item_id long, text string")
+    texts = ["a zebra, crossing the road", "crossing zebra", "昔の詩に春眠不覚暁処処聞啼鳥とある", "春眠不覚", "zebra"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.contaminated(df, items).select("doc_id", "item_id").collect()
+    assert sorted(map(tuple, found)) == [(0, 1), (2, 2)]
+    assert {r["doc_id"] for r in decontamination.drop_contaminated(df, items).collect()} == {1, 3, 4}
+
+
 def test_reordered_passages_are_found(spark, docs, none):
     words = [f"w{i}" for i in range(40)]
     items = spark.createDataFrame([(1, " ".join(words)), (2, "too short"), (3, None), (1, " ".join(words))], "item_id long, text string")
