@@ -8,9 +8,11 @@ string of the same length and alphabet does there.
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 import string
+from bisect import bisect_left, bisect_right
 
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,7 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _SENSITIVE = re.compile(
     r"(?i:auth|bearer|credential|private|signature|passphrase|password|passwd|pwd|secret|token|api.?key|login)", re.ASCII
 )
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_RUN = re.compile(r"[A-Za-z0-9+/_=-]+")
 
 # What random strings are written in, from few characters to many.
 _ALPHABETS = [
@@ -54,12 +56,12 @@ token true type undefined update url user username uuid value variable version v
 class SecretFinder:
     """Spans (kind, start, end) of the secrets in a text, in code points."""
 
-    def __init__(self, identifiers: list[str], novelty: float, reach: int = 48, around: int = 200):
+    def __init__(self, identifiers: list[str], novelty: float, reach: int = 48, around: int = 200, shortest: int = 16):
         dictionary = zstandard.ZstdCompressionDict(
             " ".join(identifiers).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT
         )
         self.compress = zstandard.ZstdCompressor(level=3, dict_data=dictionary).compress
-        self.novelty, self.reach, self.around = novelty, reach, around
+        self.novelty, self.reach, self.around, self.shortest = novelty, reach, around, shortest
 
     def is_novel(self, text: str, start: int, end: int) -> bool:
         """Whether text[start:end] adds at least ``novelty`` times the
@@ -84,16 +86,39 @@ class SecretFinder:
         return found + [("hex", *m.span()) for m in _HEX.finditer(text)]
 
     def novel(self, text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-        found: dict[tuple[int, int], None] = {}
-        for word in _SENSITIVE.finditer(text):
-            at = word.end()
-            while (m := _CANDIDATE.search(text, at)) and m.start() <= word.end() + self.reach:
-                at = m.end()
-                mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-                if mixed and m.span() not in found and not any(a < m.end() and m.start() < b for _, a, b in taken):
-                    if self.is_novel(text, *m.span()):
-                        found[m.span()] = None
-        return [("novel", *span) for span in found]
+        """Random strings that start at most ``reach`` after a sensitive word.
+
+        If such words lie within an unbroken string, what follows each of them, up to
+        the next, is looked at too, unless the whole string is reported.
+        """
+        words = [m.span() for m in _SENSITIVE.finditer(text)]
+        if not words:
+            return []
+        starts, ends = zip(*words)
+        taken = sorted((a, b) for _, a, b in taken)
+        taken_starts, reached = [a for a, _ in taken], list(itertools.accumulate((b for _, b in taken), max))
+
+        def is_secret(start: int, end: int) -> bool:
+            value = text[start:end]
+            if len(value) < self.shortest or not re.search("[0-9]", value) or not re.search("[A-Za-z]", value):
+                return False
+            earlier = bisect_left(taken_starts, end)
+            return not (earlier and reached[earlier - 1] > start) and self.is_novel(text, start, end)
+
+        found = []
+        for run in _RUN.finditer(text):
+            start, end = run.span()
+            if end - start < self.shortest:
+                continue
+            first, last = bisect_right(ends, start), bisect_right(ends, end)
+            if first and ends[first - 1] >= start - self.reach and is_secret(start, end):
+                found.append(("novel", start, end))
+                continue
+            for i in range(first, last):
+                part = ends[i], starts[i + 1] if i + 1 < last else end
+                if is_secret(*part):
+                    found.append(("novel", *part))
+        return found
 
     def find(self, text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
         """The spans of a known form, and all spans, each in order."""
@@ -102,18 +127,21 @@ class SecretFinder:
         return sorted(known, key=order), sorted(known + self.novel(text, known), key=order)
 
 
-def find_secrets(docs: DataFrame, identifiers: list[str] = IDENTIFIERS, novelty: float = 0.8) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, identifiers: list[str] = IDENTIFIERS, novelty: float = 0.8, shortest: int = 16
+) -> DataFrame:
     """doc_id, ``known`` and ``spans``, both arrays of (kind, start, end).
 
     ``known`` has the secrets of a known form; ``spans`` adds strings near a
     sensitive word that add at least ``novelty`` times the compressed bytes of
-    a random string.
+    a random string.  Such strings have ``shortest`` characters or more, with both
+    letters and digits: shorter ones and plain words compress no better than random ones.
     Ends are exclusive.  Null and empty texts have no spans; repeated rows and
     rows without an id are searched like any other.
     """
 
     def make():
-        finder = SecretFinder(identifiers, novelty)
+        finder = SecretFinder(identifiers, novelty, shortest=shortest)
 
         def step(rows: dict[str, list]) -> dict[str, list]:
             known, spans = zip(*map(finder.find, rows["text"])) if rows["text"] else ((), ())
