@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartkeep.operators.scd2 import DimSpec, open_end
+from chartkeep.functions.ids import assign_dense_ids, max_or
+from chartkeep.operators.scd2 import ALBUMS, DimSpec, open_end
 
 
 def inserted_versions(dim: DataFrame) -> DataFrame:
@@ -30,6 +31,40 @@ def closed_versions(spec: DimSpec, dim: DataFrame) -> DataFrame:
     )
 
 
+def album_changes(observed: DataFrame, ids: DataFrame) -> DataFrame:
+    """The staged albums whose play count differs from the one staged before.
+
+    They hold the whole album dimension: until its next change, an album has the same
+    count and no new plays on every run date.  So the table grows with the changes,
+    not with albums times run dates.
+    """
+    before = F.lag("playcount").over(Window.partitionBy("artist_id", "album_name").orderBy("effective_date"))
+    changed = observed.withColumn("new_plays", F.col("playcount") - F.coalesce(before, F.lit(0))).withColumn("before", before)
+    changed = changed.where("before is null or before <> playcount")
+    keyed = changed.join(ids.select("artist_id", "album_name", "album_id"), ["artist_id", "album_name"])
+    return keyed.select("album_id", "artist_id", "album_name", "playcount", "new_plays", "effective_date")
+
+
+def expand_album_changes(changes: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The album dimension, with a version for every run date, from its changes."""
+    # The calendar has one row per day: broadcasting it is bounded.
+    starts = calendar.select(F.col("run_date").alias("effective_date"), "run_seq")
+    days = calendar.select("run_date", F.col("run_seq").alias("day"), F.lead("run_date").over(Window.orderBy("run_seq")).alias("next_date"))
+    following = F.lead("run_seq").over(Window.partitionBy("album_id").orderBy("run_seq"))
+    until = F.coalesce(following, F.lit(max_or(calendar, "run_seq", 0) + 1)) - 1
+    stretches = changes.join(F.broadcast(starts), "effective_date").withColumn("until", until).drop("effective_date")
+    versions = stretches.withColumn("day", F.explode(F.sequence("run_seq", "until"))).join(F.broadcast(days), "day")
+    versions = versions.select(
+        "album_id", "artist_id", "album_name", "playcount",
+        F.when(F.col("day") == F.col("run_seq"), F.col("new_plays")).otherwise(0).cast("long").alias("new_plays"),
+        F.col("run_date").alias("effective_date"),
+        F.coalesce("next_date", open_end()).alias("expiration_date"),
+        F.when(F.col("next_date").isNull(), "Yes").otherwise("No").alias("last_known"),
+    )
+    numbered = assign_dense_ids(versions, ["effective_date", "artist_id", "album_name"], "id", start=1)
+    return numbered.select(*ALBUMS.columns)
+
+
 def compact_albums(dim_albums: DataFrame) -> DataFrame:
     """Merge successive versions of an album with an equal play count.
 

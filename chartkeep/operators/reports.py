@@ -9,6 +9,8 @@ after the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -326,27 +328,20 @@ def history_of(dim_artists: DataFrame, name: str) -> DataFrame:
     return dim_artists.where(F.col("artist_name") == F.lit(name))
 
 
-def run_change_summary(changes: dict[str, DataFrame]) -> DataFrame:
-    """Versions per (run date, dimension, change class); ``changes`` maps a
-    dimension name to its versions with a ``change`` column."""
-    frames = [
-        df.groupBy(F.col("effective_date").alias("run_date"), F.lit(name).alias("dimension"), "change").agg(
-            F.count(F.lit(1)).cast("long").alias("versions")
-        )
-        for name, df in changes.items()
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def run_change_summary(counts: dict[str, DataFrame]) -> DataFrame:
+    """Versions per (run date, dimension, change class); ``counts`` maps a
+    dimension name to its ``scd2.change_counts``."""
+    frames = [df.select("run_date", F.lit(name).alias("dimension"), "change", "versions") for name, df in counts.items()]
+    return reduce(DataFrame.unionByName, frames)
 
 
-def album_carry_growth(album_changes: DataFrame, calendar: DataFrame) -> DataFrame:
+def album_carry_growth(album_counts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per run date: album versions of staged keys, carried versions, the
     carried share and the cumulative number of versions."""
-    per_day = album_changes.groupBy(F.col("effective_date").alias("run_date")).agg(
-        F.count(F.when(F.col("change") != "absent", 1)).alias("staged"),
-        F.count(F.when(F.col("change") == "absent", 1)).alias("carried"),
+    carried = F.col("change") == "absent"
+    per_day = album_counts.groupBy("run_date").agg(
+        F.sum(F.when(~carried, F.col("versions")).otherwise(0)).alias("staged"),
+        F.sum(F.when(carried, F.col("versions")).otherwise(0)).alias("carried"),
     )
     days = calendar.select("run_date").join(per_day, "run_date", "left").fillna(0, ["staged", "carried"])
     # One row per run date: the unpartitioned running sum is bounded.

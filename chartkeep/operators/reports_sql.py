@@ -409,3 +409,14 @@ SELECT CAST(NULL AS VARCHAR) AS dimension, CAST(NULL AS BIGINT) AS entity_id,
        CAST(NULL AS VARCHAR) AS rule, CAST(NULL AS VARCHAR) AS detail
 WHERE FALSE
 """
+
+SYNC_WAREHOUSE_COPY_SQL = _W + """
+v AS (
+  SELECT 'artists' AS dimension, id, artist_id AS entity_id, artist_name AS name, playcount, new_plays, effective_date, expiration_date, last_known FROM dim_artists
+  UNION ALL
+  SELECT 'tracks', id, track_id, track_name, playcount, new_plays, effective_date, expiration_date, last_known FROM dim_tracks
+  UNION ALL
+  SELECT 'albums', id, album_id, album_name, playcount, new_plays, effective_date, expiration_date, last_known FROM dim_albums
+)
+SELECT *, CASE WHEN last_known = 'Yes' THEN effective_date ELSE expiration_date END AS changed_on FROM v
+"""

@@ -228,6 +228,33 @@ def rebuild(
     return numbered.select(*cols, "change") if with_change else numbered.select(*cols)
 
 
+def change_counts(spec: DimSpec, observed: DataFrame, calendar: DataFrame) -> DataFrame:
+    """run_date, change, versions: how many versions of each change class (see
+    ``rebuild``) take effect on every run date, classes without versions left out.
+
+    No version is made.  The absent versions that follow a staged one are a stretch
+    of run dates: it counts +1 where it starts and -1 after its end, and the running
+    sum over the run dates is the number of absent versions on each.
+    """
+    days = calendar.select(F.col("run_date").alias("effective_date"), "run_seq")  # one row per day
+    by_key = Window.partitionBy(*spec.key).orderBy("run_seq")
+    seq, before = F.col("run_seq"), F.lag("run_seq").over(by_key)
+    following = F.coalesce(F.lead("run_seq").over(by_key), F.lit(max_or(calendar, "run_seq", 0) + 1))
+    if spec.when_absent == "tombstone":
+        following = F.least(following, seq + 2)
+    change = F.when(before.isNull(), "new").when(before == seq - 1, "repeated").otherwise("returning")
+    event = lambda at, kind, n: F.struct(at.alias("run_seq"), kind.alias("change"), F.lit(n).alias("n"))
+    absent = F.lit("absent")
+    staged = observed.select(*spec.key, "effective_date").join(F.broadcast(days), "effective_date")
+    events = staged.select(F.array(event(seq, change, 1), event(seq + 1, absent, 1), event(following, absent, -1)).alias("e"))
+    sums = events.select(F.explode("e").alias("e")).groupBy("e.run_seq", "e.change").agg(F.sum("e.n").alias("n"))
+    classes = F.explode(F.array(*map(F.lit, ("new", "repeated", "returning", "absent")))).alias("change")
+    grid = calendar.select("run_date", "run_seq", classes).join(sums, ["run_seq", "change"], "left")
+    so_far = F.sum("n").over(Window.partitionBy("change").orderBy("run_seq"))  # one row per day and class
+    versions = F.when(F.col("change") == "absent", so_far).otherwise(F.col("n")).cast("long")
+    return grid.select("run_date", "change", versions.alias("versions")).where("versions > 0")
+
+
 def current_versions(spec: DimSpec, prior: DataFrame) -> DataFrame:
     """The latest stored version of every key (a map-side combined max_by)."""
     cols = [c for c in spec.stored]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chartkeep.operators import dims as dimops
 from chartkeep.operators import history, invariants, monitoring, reports, scd2, staging
 from chartkeep.functions.ids import assign_dense_ids
-from chartkeep.plans import jobs
+from chartkeep.plans import follower, jobs
 from chartkeep.session import scratch_dir
 from chartkeep.sources import snapshots
 from chartkeep.plans.warehouse import Warehouse
@@ -121,14 +121,15 @@ def artist_history_lookup(spark, raw_dir, name: str | None = None):
 
 def run_change_summary(spark, raw_dir):
     wh = _wh(spark, raw_dir)
+    observed = {scd2.ARTISTS: wh.observed_artists, scd2.TRACKS: wh.observed_tracks, scd2.ALBUMS: wh.observed_albums}
     return reports.run_change_summary(
-        {"artists": wh.dim_artists_changes, "tracks": wh.dim_tracks_changes, "albums": wh.dim_albums_changes}
+        {spec.name: scd2.change_counts(spec, rows, wh.calendar) for spec, rows in observed.items()}
     )
 
 
 def album_carry_growth(spark, raw_dir):
     wh = _wh(spark, raw_dir)
-    return reports.album_carry_growth(wh.dim_albums_changes, wh.calendar)
+    return reports.album_carry_growth(scd2.change_counts(scd2.ALBUMS, wh.observed_albums, wh.calendar), wh.calendar)
 
 
 def negative_delta_report(spark, raw_dir):
@@ -437,6 +438,23 @@ def dimension_change_feed(spark, raw_dir, out_dir: str | None = None):
     return jobs.write_change_feed(_wh(spark, raw_dir), out_dir or scratch_dir(spark, "feed"))
 
 
+def sync_warehouse_copy(spark, raw_dir, copy_dir: str | None = None, feed_dir: str | None = None):
+    """All versions of a copy of the dimensions, after the change feed was applied to
+    it.  Without a stored feed, it is written first."""
+    if feed_dir is None:
+        feed_dir = scratch_dir(spark, "feed")
+        jobs.write_change_feed(_wh(spark, raw_dir), feed_dir)
+    copy_dir = copy_dir or scratch_dir(spark, "copy")
+    follower.apply_feed(spark, feed_dir, copy_dir)
+    return follower.copied_versions(spark, copy_dir)
+
+
+def album_history_from_changes(spark, raw_dir, out_dir: str | None = None):
+    """The album dimension, read from a table that holds play count changes only."""
+    wh = _wh(spark, raw_dir)
+    return jobs.stored_album_changes(wh, out_dir or scratch_dir(spark, "album-changes"))
+
+
 def compact_album_history(spark, raw_dir, out_dir: str | None = None):
     """The album dimension with unchanged versions merged, as stored."""
     return jobs.write_compact_albums(_wh(spark, raw_dir), out_dir or scratch_dir(spark, "compact"))
