@@ -4,6 +4,8 @@ artist depends on a few tracks."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,6 +120,35 @@ def daily_play_series(staged_artists: DataFrame) -> DataFrame:
     )
 
 
+def forecast_plays(staged_artists: DataFrame, cutoff: dt.date, days: int = 7) -> DataFrame:
+    """name, day, last_plays, plays: the expected play count of every name on each of
+    the ``days`` after ``cutoff``, from rows up to then only.
+
+    A name goes on from its latest count at its median daily gain, which a corrected
+    counter hardly moves.  Names staged once gain the same share of their plays as
+    all others together.
+    """
+    known = staged_artists.where(F.col("stats_date") <= F.lit(cutoff))
+    staged = known.groupBy("name", "stats_date").agg(F.max("playcount").alias("playcount"))
+    by_name = Window.partitionBy("name").orderBy("stats_date")
+    since = F.datediff("stats_date", F.lag("stats_date").over(by_name))
+    steps = staged.withColumn("gain", (F.col("playcount") - F.lag("playcount").over(by_name)) / since)
+    names = steps.groupBy("name").agg(
+        F.median("gain").alias("gain"),
+        F.max("stats_date").alias("last_date"),
+        F.max_by("playcount", "stats_date").alias("last_plays"),
+        (F.max_by("playcount", "stats_date") - F.min_by("playcount", "stats_date")).alias("risen"),
+        F.datediff(F.max("stats_date"), F.min("stats_date")).alias("length"),
+    )
+    # Whole numbers, so that the sums do not depend on the order of the rows.
+    exact = lambda c: F.sum(c.cast("decimal(38,0)")).cast("double")
+    share = exact(F.col("risen")) / F.nullif(exact(F.col("last_plays") * F.col("length")), F.lit(0.0))
+    gain = F.coalesce("gain", F.col("last_plays") * F.lit(names.agg(share).first()[0] or 0.0))
+    ahead = names.withColumn("day", F.explode(F.sequence(F.lit(cutoff + dt.timedelta(1)), F.lit(cutoff + dt.timedelta(days)))))
+    plays = F.col("last_plays") + gain * F.datediff("day", "last_date")
+    return ahead.select("name", "day", "last_plays", plays.alias("plays"))
+
+
 def catalogue_concentration(fact_tracks: DataFrame, dim_artists: DataFrame) -> DataFrame:
     """Per run date and artist: the share of the most played track, and the
     least number of tracks that make up half of the plays."""

@@ -271,3 +271,53 @@ SELECT stats_date, tag, artist AS chart_name, response_name,
        regexp_replace(trim(artist), '\s+', ' ', 'g') = regexp_replace(trim(response_name), '\s+', ' ', 'g') AS space_only
 FROM used WHERE response_name IS DISTINCT FROM artist
 """
+
+EXPLAIN_STAGING_GAPS_SQL = "WITH " + STAGING_CTES + r""",
+expected AS (
+  SELECT DISTINCT run_date AS stats_date, 'chart' AS method, tag, CAST(NULL AS VARCHAR) AS artist
+  FROM calendar, chart_tags WHERE enabled AND tag IS NOT NULL
+  UNION ALL
+  SELECT stats_date, method, tag, artist FROM chart_keys, (VALUES ('artist'), ('tracks'), ('albums')) m(method)
+),
+answers AS (
+  SELECT 'chart' AS method, stats_date, tag, NULL AS artist FROM chart_parsed
+  UNION SELECT 'artist', stats_date, tag, artist FROM artist_parsed
+  UNION SELECT 'tracks', stats_date, tag, artist FROM track_parsed
+  UNION SELECT 'albums', stats_date, tag, artist FROM album_parsed
+),
+used AS (
+  SELECT 'chart' AS method, stats_date, tag, NULL AS artist, lst FROM chart_chosen
+  UNION ALL SELECT 'artist', stats_date, tag, artist, NULL FROM artist_chosen
+  UNION ALL SELECT 'tracks', stats_date, tag, artist, lst FROM track_chosen
+  UNION ALL SELECT 'albums', stats_date, tag, artist, lst FROM album_chosen
+),
+lists AS (
+  SELECT *, CASE WHEN json_type(lst) = 'ARRAY' THEN CAST(lst AS JSON[]) ELSE [lst] END AS l FROM used WHERE method <> 'artist'
+),
+elements AS (
+  SELECT stats_date, method, tag, artist, i AS position, l[i] AS e FROM lists, LATERAL (SELECT unnest(range(1, len(lists.l) + 1)) AS i)
+),
+faults AS (
+  SELECT stats_date, method, tag, artist, CAST(position AS INTEGER) AS position,
+    CASE WHEN json_extract_string(e, '$.name') IS NULL THEN 'no_name'
+         WHEN method = 'chart' THEN NULL
+         WHEN NOT coalesce(regexp_full_match(json_extract_string(e, '$.playcount'), '[0-9]+'), FALSE)
+              OR try_cast(json_extract_string(e, '$.playcount') AS BIGINT) IS NULL THEN 'bad_playcount'
+         WHEN method = 'albums' THEN NULL
+         WHEN NOT coalesce(regexp_full_match(json_extract_string(e, '$.listeners'), '[0-9]+'), FALSE)
+              OR try_cast(json_extract_string(e, '$.listeners') AS BIGINT) IS NULL THEN 'bad_listeners'
+         WHEN NOT coalesce(regexp_full_match(json_extract_string(e, '$."@attr".rank'), '[0-9]+'), FALSE)
+              OR try_cast(json_extract_string(e, '$."@attr".rank') AS INTEGER) IS NULL THEN 'bad_rank' END AS reason,
+    json_extract_string(e, '$.name') AS element_name
+  FROM elements
+)
+SELECT x.stats_date, x.method, x.tag, x.artist, 0 AS position,
+  CASE WHEN EXISTS (SELECT 1 FROM answers a WHERE a.method = x.method AND a.stats_date = x.stats_date AND a.tag = x.tag
+                    AND a.artist IS NOT DISTINCT FROM x.artist) THEN 'unusable_answer' ELSE 'no_answer' END AS reason,
+  NULL AS element_name
+FROM expected x
+WHERE NOT EXISTS (SELECT 1 FROM used u WHERE u.method = x.method AND u.stats_date = x.stats_date AND u.tag = x.tag
+                  AND u.artist IS NOT DISTINCT FROM x.artist)
+UNION ALL
+SELECT * FROM faults WHERE reason IS NOT NULL
+"""

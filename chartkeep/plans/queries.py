@@ -51,6 +51,11 @@ def quarantine_rejected_responses(spark, raw_dir):
     return _wh(spark, raw_dir).quarantine
 
 
+def explain_staging_gaps(spark, raw_dir, out_dir: str | None = None):
+    """Answers and list elements that staging lacks, with place and reason, as stored."""
+    return jobs.write_staging_gaps(_wh(spark, raw_dir), out_dir or scratch_dir(spark, "gaps"))
+
+
 # --------------------------------------------------------------- dimensions
 
 
@@ -460,6 +465,14 @@ def compact_album_history(spark, raw_dir, out_dir: str | None = None):
     return jobs.write_compact_albums(_wh(spark, raw_dir), out_dir or scratch_dir(spark, "compact"))
 
 
+def forecast_artist_plays(spark, raw_dir, cutoff=None):
+    """Play counts expected in the week after ``cutoff``; by default four fifths of the
+    run dates lie up to then, so the others can test the forecast."""
+    wh = _wh(spark, raw_dir)
+    days = wh.run_dates()
+    return history.forecast_plays(wh.staged_artists, cutoff or days[-(-4 * len(days) // 5) - 1])
+
+
 def catalogue_concentration(spark, raw_dir, warehouse_dir: str | None = None):
     """How far each artist's plays depend on a few tracks, from the stored fact
     and dimension in ``warehouse_dir``.  Without one, both are stored first."""

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from chartkeep import schemas
 from chartkeep.operators import dims as dimops
 from chartkeep.operators import facts as factops
-from chartkeep.operators import scd2
+from chartkeep.operators import gaps, scd2
 from chartkeep.operators import staging
 from chartkeep.operators.calendar import run_calendar
 from chartkeep.session import apply_conf
@@ -103,6 +103,16 @@ class Warehouse:
             self.calendar,
         )
 
+    @cached_property
+    def staging_gaps(self) -> DataFrame:
+        responses = {
+            "chart": self.raw.chart_responses,
+            "artist": self.raw.artist_responses,
+            "tracks": self.raw.track_responses,
+            "albums": self.raw.album_responses,
+        }
+        return gaps.staging_gaps(responses, self.chart, self.raw.chart_tags, self.calendar)
+
     # --------------------------------------------------------- dimensions
     @cached_property
     def observed_artists(self) -> DataFrame:

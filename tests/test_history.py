@@ -84,3 +84,22 @@ def test_concentration_reads_stored_tables(spark, sf_small):
     assert "from_json" not in got._jdf.queryExecution().toString() and "parse_json" not in got._jdf.queryExecution().toString()
     assert got.where("top_share > 1 or (tracks_for_half = 1) <> (top_share >= 0.5) or artist_name is null").isEmpty()
     assert not got.isEmpty()
+
+
+def test_forecast_beats_the_last_count(spark, sf_mid):
+    forecast = q.forecast_artist_plays(spark, sf_mid)
+    staged = q.stage_artists_daily(spark, sf_mid).groupBy("name", F.col("stats_date").alias("day")).agg(F.max("playcount").alias("truth"))
+    error, naive = F.abs(F.col("plays") - F.col("truth")), F.abs(F.col("last_plays") - F.col("truth"))
+    n, near, total, before = forecast.join(staged, ["name", "day"]).agg(
+        F.count("truth"), F.avg((error <= naive).cast("int")), F.sum(error), F.sum(naive)
+    ).first()
+    assert n > 0 and near >= 0.8 and total <= before / 2, (n, near, total, before)
+
+
+def test_forecast_of_names_staged_once(spark):
+    days = [dt.date(2026, 1, d) for d in (1, 3, 5)]
+    rows = [("A", day, 100 + 10 * i) for i, day in enumerate(days)] + [("B", days[2], 60), ("A", dt.date(2026, 1, 6), 10**9)]
+    staged = spark.createDataFrame(rows, "name string, stats_date date, playcount long")
+    got = {(r["name"], r["day"].day): (r["last_plays"], r["plays"]) for r in history.forecast_plays(staged, days[2]).collect()}
+    assert len(got) == 14 and got["A", 6] == (120, 125.0) and got["A", 12] == (120, 155.0)
+    assert got["B", 7] == (60, pytest.approx(60 + 2 * 60 * 20 / (120 * 4)))

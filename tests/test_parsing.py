@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartkeep.functions.json import is_bad_json
-from chartkeep.operators import staging
+from chartkeep.operators import gaps, staging
 from chartkeep.operators.calendar import run_calendar
 
 DAY = dt.date(2026, 6, 1)
@@ -202,3 +202,30 @@ def test_a_name_listed_twice_is_staged_once(spark):
     info = json.dumps({"artist": {"name": "Rush", "stats": {"listeners": "10", "playcount": "20"}}})
     staged = staging.stage_artists(per_artist(spark, [(1, "Rush", 200, info)]), chart, cal).collect()
     assert [(r["name"], r["rank"]) for r in staged] == [("Rush", 1)]
+
+
+def test_every_gap_is_listed_once_with_its_place(spark):
+    cal = calendar(spark)
+    charts = chart_rows(spark, ["Cher", None, "Rush", "Cher", "Abba"])
+    chart = staging.extract_tag_charts(charts, cal)
+    track = lambda **fields: {"name": "T", "playcount": 1, "listeners": "1", "@attr": {"rank": 1}, **fields}
+    tracks = [track(), track(name=5), track(name="P", playcount="n/a"), track(name="L", listeners=-1), track(name="R", **{"@attr": {}})]
+    info = json.dumps({"artist": {"name": "Cher", "stats": {"listeners": 1, "playcount": 1}}})
+    albums = json.dumps({"topalbums": {"album": [{"name": "A", "playcount": 5}, {"name": "B"}]}})
+    responses = {
+        "chart": charts,
+        "artist": per_artist(spark, [(1, "Cher", 200, info), (2, "Rush", 500, None), (3, "Abba", 200, info)]),
+        "tracks": per_artist(spark, [(1, "Cher", 200, tracks_body(tracks)), (2, "Rush", 200, tracks_body([])), (3, "Abba", 200, "{")]),
+        "albums": per_artist(spark, [(n, name, 200, albums) for n, name in enumerate(("Cher", "Rush", "Not charted"))]),
+    }
+    tags = spark.createDataFrame([("heavy+metal", True), ("doom", True), ("old", False)], "tag string, enabled boolean")
+    found = gaps.staging_gaps(responses, chart, tags, cal).where(F.col("stats_date") == F.lit(DAY)).drop("stats_date").collect()
+    metal = "heavy+metal"
+    assert sorted(map(tuple, found), key=str) == sorted([
+        ("chart", "doom", None, 0, "no_answer", None), ("chart", metal, None, 2, "no_name", None),
+        ("artist", metal, "Rush", 0, "unusable_answer", None), ("tracks", metal, "Abba", 0, "unusable_answer", None),
+        ("tracks", metal, "Cher", 2, "no_name", None), ("tracks", metal, "Cher", 3, "bad_playcount", "P"),
+        ("tracks", metal, "Cher", 4, "bad_listeners", "L"), ("tracks", metal, "Cher", 5, "bad_rank", "R"),
+        ("albums", metal, "Abba", 0, "no_answer", None),
+        ("albums", metal, "Cher", 2, "bad_playcount", "B"), ("albums", metal, "Rush", 2, "bad_playcount", "B"),
+    ], key=str)
