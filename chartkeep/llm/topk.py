@@ -18,8 +18,13 @@ from pyspark.sql import functions as F
 
 from chartkeep.llm.common import read_table
 
+# A block has at most this many rows, and fewer if the vectors are long.
 _BLOCK_ROWS = 1 << 16
-_QUERY_ROWS = 256
+_BLOCK_VALUES = 1 << 22
+# Every batch of queries needs a copy of every block, so batches grow with the
+# table: they stay small only as long as there are few pairs of block and batch.
+_SMALL_BATCH, _LARGE_BATCH = 256, 4096
+_FEW_PAIRS = 64
 # No product of two vectors exceeds the largest squared length, which must stay
 # below this for scores to fit in 64 bits; half the range is left for rounding.
 _LONGEST = 2.0**62
@@ -50,13 +55,42 @@ def _rows(bitmap: np.ndarray) -> np.ndarray:
 def slice_block(ids: np.ndarray, vectors: np.ndarray) -> dict:
     """Bitmaps of a block whose rows are in id order: ``slices[d][b]`` is bit b
     of component d less its minimum ``low[d]``."""
-    low = vectors.min(axis=0)
-    above = vectors - low
-    depth = [int(top).bit_length() for top in above.max(axis=0)]
-    slices = [[_bitmap(above[:, d] >> b & 1 == 1) for b in range(n)] for d, n in enumerate(depth)]
+    low, slices = vectors.min(axis=0).astype(np.int64), []
+    for d, least in enumerate(low):
+        above = vectors[:, d].astype(np.int64) - least
+        slices.append([_bitmap(above >> b & 1 == 1) for b in range(int(above.max()).bit_length())])
     return {"ids": ids, "low": low, "slices": slices}
 
 
+def pack(table: pa.Table) -> pa.Table:
+    """One row for each group, so that the next step gets it in one piece.  The
+    components take the fewest bytes that hold them all."""
+    order = np.argsort(table["id"].to_numpy(), kind="stable")
+    flat = table["v"].combine_chunks().flatten().to_numpy().reshape(len(order), -1)
+    low, high = flat.min(), flat.max()
+    kind = next(t for t in ("<i1", "<i2", "<i4", "<i8") if np.iinfo(t).min <= low and high <= np.iinfo(t).max)
+    return pa.table({
+        "width": pa.array([flat.shape[1]], pa.int32()),
+        "part": table["part"].slice(0, 1).cast(pa.int32()),
+        "ids": pa.array([table["id"].to_numpy()[order].tobytes()], pa.binary()),
+        "flat": pa.array([flat.astype(kind)[order].tobytes()], pa.binary()),
+    })
+
+
+def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of a packed group."""
+    ids, flat = np.frombuffer(table["ids"][0].as_py(), "<i8"), table["flat"][0].as_py()
+    size = len(flat) // (len(ids) * table["width"][0].as_py())
+    return ids, np.frombuffer(flat, f"<i{size}").reshape(len(ids), -1)
+
+
+def grid(rows: int, asking: int, width: int) -> tuple[int, int]:
+    """Into how many blocks the rows are put, and into how many batches the queries."""
+    blocks = max(1, -(-rows // max(1, min(_BLOCK_ROWS, _BLOCK_VALUES // max(1, width)))))
+    small, large = -(-asking // _SMALL_BATCH), -(-asking // _LARGE_BATCH)
+    return blocks, max(1, large, min(small, _FEW_PAIRS // blocks))
+
+
 def _sum_slices(block: dict, query: np.ndarray) -> list[np.ndarray]:
     """The bitmaps, lowest bit first, of each row's score less a constant.
 
@@ -122,27 +156,17 @@ def top_k(vectors: DataFrame, queries: Column, k: int, id_col: str = "vec_id", v
         .distinct()
     )
     length = F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    n_rows, longest = rows.agg(F.count(F.lit(1)), F.max(length)).first()
+    n_rows, n_asking, width, longest = rows.agg(
+        F.count(F.lit(1)), F.count_if("asks"), F.max(F.size("v")), F.max(length)
+    ).first()
     if n_rows and longest >= _LONGEST:
         raise OverflowError("scores of these vectors may not fit in 64 bits")
-    blocks = max(1, -(-n_rows // _BLOCK_ROWS))
+    blocks, parts = grid(n_rows, n_asking, width or 0)
     asking = rows.where("asks")
-    parts = max(1, -(-asking.count() // _QUERY_ROWS))
 
     def group(n: int) -> Column:
         return F.pmod(F.xxhash64("id", "v"), F.lit(n)).cast("int")
 
-    def pack(table: pa.Table) -> pa.Table:
-        """One row for each group, so that the next step gets it in one piece."""
-        order = np.argsort(table["id"].to_numpy(), kind="stable")
-        flat = table["v"].combine_chunks().flatten().to_numpy().reshape(len(order), -1)[order]
-        return pa.table({
-            "width": pa.array([flat.shape[1]], pa.int32()),
-            "part": table["part"].slice(0, 1).cast(pa.int32()),
-            "ids": pa.array([table["id"].to_numpy()[order].tobytes()], pa.binary()),
-            "flat": pa.array([flat.astype("<i8").tobytes()], pa.binary()),
-        })
-
     packed = "width int, part int, ids binary, flat binary"
     width = F.size("v").alias("width")
     index = rows.select("id", "v", width, group(blocks).alias("part")).groupBy("width", "part").applyInArrow(pack, packed)
@@ -151,24 +175,23 @@ def top_k(vectors: DataFrame, queries: Column, k: int, id_col: str = "vec_id", v
     left = index.select("width", "ids", "flat", F.col("part").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("batch"))
     right = asked.select("width", "ids", "flat", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.col("part").alias("batch"))
 
-    def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        ids = np.frombuffer(table["ids"][0].as_py(), "<i8")
-        return ids, np.frombuffer(table["flat"][0].as_py(), "<i8").reshape(len(ids), -1)
-
     def search(blocks_side: pa.Table, queries_side: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, ...]] = []
         if blocks_side.num_rows and queries_side.num_rows:
             ids, values = unpack(blocks_side)
             block = slice_block(ids, values)
-            for query_id, query in zip(*unpack(queries_side)):
+            query_ids, queries = unpack(queries_side)
+            for query_id, query in zip(query_ids, queries.astype(np.int64)):
                 best = top_rows(block, query_id, query, k)
-                found.append((np.full(len(best), query_id), ids[best], values[best] @ query))
+                found.append((np.full(len(best), query_id), ids[best], values[best].astype(np.int64) @ query))
         columns = [np.concatenate(c) if found else np.zeros(0, np.int64) for c in (zip(*found) if found else [()] * 3)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
+    # The pairs are small but take long, so they are dealt out by number, not by size.
+    pair, tasks = ["width", "block", "batch"], 2 * blocks * parts
     best = (
-        left.groupBy("width", "block", "batch")
-        .cogroup(right.groupBy("width", "block", "batch"))
+        left.repartition(tasks, *pair).groupBy(*pair)
+        .cogroup(right.repartition(tasks, *pair).groupBy(*pair))
         .applyInArrow(search, "query_id long, vec_id long, score long")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

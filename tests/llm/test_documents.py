@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +102,31 @@ def test_top_k(spark):
     assert not got and topk.top_k(df.limit(0), F.lit(True), 7).count() == 0
 
 
+def test_top_k_over_many_blocks_and_batches(spark, monkeypatch):
+    for name, value in {"_BLOCK_ROWS": 70, "_SMALL_BATCH": 9, "_LARGE_BATCH": 40}.items():
+        monkeypatch.setattr(topk, name, value)
+    rng = np.random.default_rng(5)
+    values = rng.integers(-300, 300, (260, 6))
+    df = spark.createDataFrame([(i, [x / 64 for x in v.tolist()]) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+    rows = topk.top_k(df, F.col("vec_id") % 2 == 0, 5).orderBy("query_id", "rank").collect()
+    expected = []
+    for query in range(0, 260, 2):
+        scores = values @ values[query]
+        best = [i for i in np.lexsort((np.arange(260), -scores)) if i != query][:5]
+        expected += [(query, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
+    assert [tuple(r) for r in rows] == expected
+
+
+def test_blocks_of_a_large_table_are_small_and_copied_few_times():
+    blocks, batches = topk.grid(600_000, 30_000, 64)
+    assert blocks * batches <= 100
+    rows = pa.table({"id": [2, 1], "v": pa.array([[-64, 64], [1, 2]], pa.list_(pa.int64())), "part": [0, 0]})
+    packed = topk.pack(rows)
+    assert len(packed["flat"][0].as_py()) == 4
+    ids, vectors = topk.unpack(packed)
+    assert ids.tolist() == [1, 2] and vectors.tolist() == [[1, 2], [-64, 64]]
+
+
 def test_top_k_of_large_components(spark):
     rows = [(0, [1.0, 1.0]), (1, [1.9e6, -3.0]), (2, [1.5e6, 0.0]), (3, [-2.5e6, 7.0])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
