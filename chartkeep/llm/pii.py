@@ -225,41 +225,48 @@ class SpanModel:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))
 
 
-def fit_spans(
-    docs: DataFrame, text_col: str = "text", sample: int = 4000, precision: float = 0.97, per_text: int = 100
-) -> SpanModel | None:
-    """Fit the trees on examples made from the first ``per_text`` confirmed spans of ``sample`` documents, chosen by hash.
+def span_examples(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """fold, features, label, n: the examples made from every confirmed span of every
+    distinct text, counted by their features.
 
-    A third of the examples is held back: the threshold is the lowest score at
-    which ``precision`` of them are personal data.  None if the sample has no
-    examples of both sorts or no threshold is that precise.
+    Features are small numbers, so far fewer rows than examples remain.
     """
-    checkpoint_root(docs.sparkSession)
     text = F.col(text_col).cast("string")
-    hashed = docs.where(text.isNotNull()).select(F.xxhash64(text).alias("h"), text.alias("text"))
-    last = hashed.select("h").distinct().orderBy("h").limit(sample).agg(F.max("h")).first()[0]
-    if last is None:
-        return None
-    found = (
-        hashed.where(F.col("h") <= last)
-        .dropDuplicates(["h"])
-        .select("h", "text", F.explode(F.slice(_confirmed(F.col("text")), 1, per_text)).alias("span"))
+    # Of a text, examples need the first words only.
+    keep = lambda spans: F.when(F.size(spans) > 0, F.struct(F.substring(text, 1, 400).alias("text"), spans.alias("spans")))
+    found = docs.where(text.isNotNull()).select(F.xxhash64(text).alias("h"), _bound(_confirmed(text), keep).alias("found"))
+    return (
+        found.groupBy("h").agg(F.first("found").alias("found"))
+        .select("h", "found.text", F.explode("found.spans").alias("span"))
         .select("h", F.explode(_examples(F.col("text"), F.col("span"))).alias("e"))
         .select(
             F.pmod(F.xxhash64("h", "e.value"), F.lit(3)).alias("fold"),
             F.array(*[f.cast("double") for f in _features(F.col("e"))]).alias("features"),
             F.col("e.label").alias("label"),
         )
-        .checkpoint()
+        .groupBy("fold", "features", "label")
+        .agg(F.count(F.lit(1)).cast("double").alias("n"))
     )
+
+
+def fit_spans(docs: DataFrame, text_col: str = "text", precision: float = 0.97) -> SpanModel | None:
+    """Fit the trees on the examples of all documents (see ``span_examples``).
+
+    A third of the examples is held back: the threshold is the lowest score at
+    which ``precision`` of them are personal data.  None if there are no
+    examples of both sorts or no threshold is that precise.
+    """
+    checkpoint_root(docs.sparkSession)
+    found = span_examples(docs, text_col).checkpoint()
     train = found.where("fold > 0")
     if train.agg(F.countDistinct("label")).first()[0] < 2:
         return None
     vectors = train.withColumn("vector", array_to_vector("features"))
-    boosted = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=8, maxDepth=3, stepSize=0.3, seed=7).fit(vectors)
+    trees = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="n", maxIter=8, maxDepth=3, stepSize=0.3, seed=7)
+    boosted = trees.fit(vectors)
     model = SpanModel([(w, t._java_obj.rootNode()) for w, t in zip(boosted.treeWeights, boosted.trees)], None)
-    scored = found.where("fold = 0").select(F.floor(model.score(F.col("features")) * 100).alias("score"), "label")
-    bins = scored.groupBy("score").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).collect()
+    scored = found.where("fold = 0").select(F.floor(model.score(F.col("features")) * 100).alias("score"), "label", "n")
+    bins = scored.groupBy("score").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).collect()
     right = n = 0
     for row in sorted(bins, key=lambda r: -r["score"]):  # at most 101 rows
         right, n = right + row["right"], n + row["n"]
