@@ -8,6 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from chartkeep.operators import dims as dimops
 from chartkeep.plans import jobs
 from chartkeep.plans import queries as q
 from chartkeep.plans.warehouse import Warehouse
@@ -45,6 +46,16 @@ def test_backfill_restart_does_not_double(spark, sf_small, workdir):
     assert first == again
 
 
+def test_a_replayed_day_takes_few_spark_jobs(spark, sf_small, workdir):
+    jobs.replay_daily_history(spark, sf_small, workdir, stop_after=1)
+    day = Warehouse(spark, sf_small).run_dates()[1]
+    staged = jobs.read_stored(spark, workdir, "staging_artists_daily").where(F.col("stats_date") == F.lit(day))
+    spark.sparkContext.setJobGroup("one-day", "one day")
+    jobs.dim_step(spark, workdir, "dim_artists", dimops.observed_artists(staged), day, allow_empty=True)
+    spark.sparkContext.setJobGroup("others", "other tests")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one-day")) <= 25
+
+
 def test_csv_snapshots_round_trip(spark, sf_small, workdir):
     wh = Warehouse(spark, sf_small)
     tag = q.busiest_label(wh)

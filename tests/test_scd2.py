@@ -109,6 +109,12 @@ def test_daily_steps_equal_rebuild_artists(spark):
     _steps_equal_rebuild(spark, scd2.ARTISTS, observed, D[:5])
 
 
+def test_daily_steps_of_many_rows_equal_rebuild(spark, monkeypatch):
+    """As if no day had few enough rows to be numbered by one task."""
+    monkeypatch.setattr(scd2, "_FEW_ROWS", -1)
+    test_daily_steps_equal_rebuild_artists(spark)
+
+
 def test_daily_steps_equal_rebuild_albums(spark):
     obs = spark.createDataFrame(
         [(0, "X", 1, D[0]), (0, "Y", 2, D[0]), (1, "X", 3, D[1]), (0, "X", 4, D[2]), (1, "Z", 5, D[3])],
