@@ -46,6 +46,17 @@ def test_backfill_restart_does_not_double(spark, sf_small, workdir):
     assert first == again
 
 
+def test_backfill_builds_on_its_staging_tables(spark, sf_small, workdir):
+    """After a stop behind the staging tables, no response is needed any more."""
+    want = _rows(jobs.backfill_warehouse(spark, sf_small, f"{workdir}/whole"))
+    wh, out, no_responses = Warehouse(spark, sf_small), f"{workdir}/stopped", f"{workdir}/raw"
+    jobs.write_tables(wh, out, list(jobs.STAGING))
+    for table in jobs.STAGING:
+        jobs.mark_completed(spark, out, "backfill", table)
+    wh.raw.run_attempts.write.parquet(f"{no_responses}/run_attempts.parquet")
+    assert _rows(jobs.backfill_warehouse(spark, no_responses, out)) == want
+
+
 def test_a_replayed_day_takes_few_spark_jobs(spark, sf_small, workdir):
     jobs.replay_daily_history(spark, sf_small, workdir, stop_after=1)
     day = Warehouse(spark, sf_small).run_dates()[1]
