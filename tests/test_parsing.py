@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chartkeep.functions.json import is_bad_json
 from chartkeep.operators import gaps, staging
 from chartkeep.operators.calendar import run_calendar
+from chartkeep.operators.responses import TRACKS, classify
 
 DAY = dt.date(2026, 6, 1)
 AT = dt.datetime(2026, 6, 1, 16, 30)
@@ -229,3 +230,10 @@ def test_every_gap_is_listed_once_with_its_place(spark):
         ("albums", metal, "Abba", 0, "no_answer", None),
         ("albums", metal, "Cher", 2, "bad_playcount", "B"), ("albums", metal, "Rush", 2, "bad_playcount", "B"),
     ], key=str)
+
+
+def test_each_member_of_a_list_element_is_read_once(spark):
+    columns = "response_id string, stats_date date, tag string, artist string, fetched_at timestamp, status int, body string"
+    plan = classify(TRACKS, spark.createDataFrame([], columns))._jdf.queryExecution().analyzed().toString()
+    # A type is asked for each of the four members, and for the list if it is a single object.
+    assert plan.lower().count("schemaofvariant") + plan.lower().count("schema_of_variant") <= 5
