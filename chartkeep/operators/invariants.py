@@ -14,7 +14,7 @@ empty.  Rules:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartkeep.operators.scd2 import DimSpec, open_end
@@ -22,46 +22,47 @@ from chartkeep.operators.scd2 import DimSpec, open_end
 _OUT = ["dimension", "entity_id", "rule", "detail"]
 
 
-def _violations(df: DataFrame, dimension: str, rule: str, entity: str, first_date: str) -> DataFrame:
-    return df.groupBy(F.col(entity).alias("entity_id")).agg(F.min(first_date).alias("d")).select(
-        F.lit(dimension).alias("dimension"),
-        "entity_id",
-        F.lit(rule).alias("rule"),
-        F.col("d").cast("string").alias("detail"),
-    )
+def _violation(rule: str, entity: str, date: str) -> Column:
+    return F.struct(F.lit(rule).alias("rule"), F.col(entity).alias("entity_id"), F.col(date).alias("date"))
 
 
 def check_dimension(spec: DimSpec, dim: DataFrame, dimension: str) -> DataFrame:
-    key = list(spec.key)
+    """(dimension, rule, entity_id, date) of every violation.
+
+    The versions are dealt out by their key once; all rules are checked there.
+    """
     entity = spec.entity_id
-    per_key = dim.groupBy(*key).agg(
-        F.count(F.when(F.col("last_known") == "Yes", 1)).alias("current"),
+    successor = F.lead("effective_date").over(Window.partitionBy(*spec.key).orderBy("effective_date"))
+    versions = dim.withColumn("wrong_end", F.col("expiration_date") != F.coalesce(successor, open_end()))
+    per_key = versions.groupBy(*spec.key).agg(
+        F.count_if(F.col("last_known") == "Yes").alias("current"),
         F.sum("new_plays").alias("plays_sum"),
         F.max_by("playcount", "effective_date").alias("latest_plays"),
-        F.min(entity).alias(entity),
+        F.min(entity).alias("least"),
+        F.max(entity).alias("greatest"),
         F.min("effective_date").alias("first"),
+        F.collect_list(F.when(F.col("wrong_end"), _violation("intervals", entity, "effective_date"))).alias("wrong_ends"),
     )
-    one_current = _violations(per_key.where(F.col("current") != 1), dimension, "one_current", entity, "first")
-    delta_sum = _violations(
-        per_key.where(~F.col("plays_sum").eqNullSafe(F.col("latest_plays"))), dimension, "delta_sum", entity, "first"
+    broken = F.array(
+        F.when(F.col("current") != 1, _violation("one_current", "least", "first")),
+        F.when(~F.col("plays_sum").eqNullSafe(F.col("latest_plays")), _violation("delta_sum", "least", "first")),
     )
-
-    w = Window.partitionBy(*key).orderBy("effective_date")
-    expected = F.coalesce(F.lead("effective_date").over(w), open_end())
-    bad_interval = dim.withColumn("__expected", expected).where(F.col("expiration_date") != F.col("__expected"))
-    intervals = _violations(bad_interval, dimension, "intervals", entity, "effective_date")
-
-    ids = dim.groupBy(*spec.id_key).agg(
-        F.countDistinct(entity).alias("n"), F.min(entity).alias(entity), F.min("effective_date").alias("first")
+    per_key = per_key.withColumn("broken", F.concat(F.array_compact(broken), "wrong_ends"))
+    # An entity may have several version keys.
+    per_entity = per_key.groupBy(*spec.id_key).agg(
+        F.min("least").alias("least"),
+        F.max("greatest").alias("greatest"),
+        F.min("first").alias("first"),
+        F.flatten(F.collect_list("broken")).alias("broken"),
     )
-    stable = _violations(ids.where(F.col("n") > 1), dimension, "stable_id", entity, "first")
-    return one_current.unionByName(delta_sum).unionByName(intervals).unionByName(stable)
+    unstable = F.array_compact(F.array(F.when(F.col("least") != F.col("greatest"), _violation("stable_id", "least", "first"))))
+    return per_entity.select(F.lit(dimension).alias("dimension"), F.inline(F.concat("broken", unstable)))
 
 
 def check_fact_ids(fact: DataFrame, dim: DataFrame, entity: str, dimension: str) -> DataFrame:
-    known = dim.select(entity).distinct()
-    missing = fact.join(known, entity, "left_anti")
-    return _violations(missing, dimension, "fact_ids", entity, "stats_date")
+    used = fact.groupBy(entity).agg(F.min("stats_date").alias("date"))
+    missing = used.join(dim.select(entity).distinct(), entity, "left_anti")
+    return missing.select(F.lit(dimension).alias("dimension"), F.inline(F.array(_violation("fact_ids", entity, "date"))))
 
 
 def dimension_invariant_check(
@@ -75,5 +76,6 @@ def dimension_invariant_check(
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    # An id missing from both facts breaks one rule once.
-    return out.groupBy("dimension", "entity_id", "rule").agg(F.min("detail").alias("detail")).select(*_OUT)
+    # An entity may break a rule several times.
+    first = F.min("date").cast("string").alias("detail")
+    return out.groupBy("dimension", "entity_id", "rule").agg(first).select(*_OUT)

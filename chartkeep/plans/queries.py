@@ -493,10 +493,10 @@ def daily_play_series(spark, raw_dir):
 
 def dimension_invariant_check(spark, raw_dir):
     wh = _wh(spark, raw_dir)
-    # Each table is read by several checks: materialise it once in the shared
-    # checkpoint folder instead of deriving it again for every check.
-    dim_a, dim_t, dim_b = (d.checkpoint() for d in (wh.dim_artists, wh.dim_tracks, wh.dim_albums))
-    fact_t, fact_b = wh.fact_tracks.checkpoint(), wh.fact_albums.checkpoint()
+    # Numbered versions lie in the checkpoint folder already; facts are read by two checks.
+    dim_a, dim_t, dim_b = wh.dim_artists, wh.dim_tracks, wh.dim_albums
+    fact_t = wh.fact_tracks.select("stats_date", "track_id", "artist_id").checkpoint()
+    fact_b = wh.fact_albums.select("stats_date", "album_id", "artist_id").checkpoint()
     dims = {
         "artists": (scd2.ARTISTS, dim_a),
         "tracks": (scd2.TRACKS, dim_t),

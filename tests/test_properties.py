@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from chartkeep import schemas
 from chartkeep.operators import dims as dimops
 from chartkeep.operators import invariants, reports, scd2
 
@@ -84,3 +85,25 @@ def test_tag_chart_overlap_matches_brute_force(spark, rows):
     for k, (shared, jac) in want.items():
         assert got[k][0] == shared
         assert abs(got[k][1] - jac) < 1e-12
+
+
+def test_every_broken_rule_is_reported(spark):
+    day = DAYS[0]
+    # Made-up versions that break each rule.
+    rows = [
+        (1, 7, 3, "A", 5, 5, day, DAYS[1], "Yes"),  # ends on the wrong day; two current versions
+        (2, 8, 3, "A", 9, 5, DAYS[2], schemas.OPEN_END, "Yes"),  # another id; 5 + 5 plays are not 9
+        (3, 9, 4, "B", 2, 2, day, schemas.OPEN_END, "Yes"),
+    ]
+    cols = "id long, album_id long, artist_id long, album_name string, playcount long, new_plays long, effective_date date, expiration_date string, last_known string"
+    dim = spark.createDataFrame([(*r[:7], str(r[7]), r[8]) for r in rows], cols)
+    dim = dim.withColumn("expiration_date", F.col("expiration_date").cast("date"))
+    fact = spark.createDataFrame([(day, 9), (DAYS[2], 10), (DAYS[1], 10)], "stats_date date, album_id long")
+    found = invariants.dimension_invariant_check({"albums": (scd2.ALBUMS, dim)}, [(fact, dim, "album_id", "albums")])
+    assert {tuple(row) for row in found.collect()} == {
+        ("albums", 7, "one_current", str(day)), ("albums", 7, "delta_sum", str(day)), ("albums", 7, "intervals", str(day)),
+        ("albums", 7, "stable_id", str(day)), ("albums", 10, "fact_ids", str(DAYS[1])),
+    }
+    # The versions are dealt out by their key once, for all rules.
+    plan = invariants.check_dimension(scd2.ALBUMS, dim, "albums")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
