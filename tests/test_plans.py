@@ -30,3 +30,20 @@ def test_bodies_are_not_shuffled(spark, sf_small):
     for line in plan.splitlines():
         if "Exchange hashpartitioning" in line:
             assert "body" not in line
+
+
+def test_charts_are_parsed_once_for_all_dimensions(spark, sf_small):
+    wh = Warehouse(spark, sf_small)
+    assert wh.observed_artists.count()
+    files = wh.staged_tracks.inputFiles() + wh.staged_albums.inputFiles()
+    assert files and not [f for f in files if "chart_responses" in f]
+
+
+def test_responses_are_parsed_once_for_staging_and_quarantine(spark, sf_small):
+    wh = Warehouse(spark, sf_small)
+    before = {tuple(row) for row in wh.quarantine.collect()}
+    wh = Warehouse(spark, sf_small)
+    wh.classify_once()
+    assert {tuple(row) for row in wh.quarantine.collect()} == before
+    for df in (wh.quarantine, wh.staged_artists, wh.staged_tracks, wh.staged_albums):
+        assert not df.inputFiles()
