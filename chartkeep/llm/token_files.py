@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,81 +36,106 @@ _LAYOUT = {
     "parquet.enable.dictionary#n_tokens": "false",
 }
 _STORED = "file int, doc_id long, start_in_file long, n_tokens int, ids array<int>"
-# Bytes of words and of their ids that a worker process remembers.
-_REMEMBERED = 96 << 20
-_LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Bytes of words and their ids that a worker process remembers, and of text that it encodes at a time.
+_REMEMBERED = 40 << 20
+_AT_ONCE = 6 << 20
+# Letters and marks between which words are cut.
+_LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "ªµº")
+_MARKS = "!#$%&*,.:;?"
 
 
-def _pieces(ids: list[int], ends: np.ndarray) -> Iterator[bytes]:
-    """The ids of consecutive words, given how many ids there are up to the end of each."""
-    coded, cuts = np.array(ids, "<u4").tobytes(), (4 * ends).tolist()
-    return map(coded.__getitem__, map(slice, [0, *cuts], cuts))
+def _as_lists(encoded: Iterable[list[int]]) -> pa.LargeListArray:
+    ids, ends = array("i"), [0]
+    for one in encoded:
+        ids.extend(one)
+        ends.append(len(ids))
+    return pa.LargeListArray.from_arrays(ends, np.array(ids, np.int32))
+
+
+def _joined(lists: pa.LargeListArray, groups: pa.Array) -> pa.LargeListArray:
+    """Consecutive lists made into one for each group, given the groups' offsets."""
+    return pa.LargeListArray.from_arrays(lists.offsets.take(groups), lists.values)
 
 
 class WordEncoder:
-    """Token ids of texts, as little-endian bytes of 32-bit numbers.
+    """Token ids of texts.
 
     Where the vocabulary drops white space and parts marks from letters, no token
-    reaches from a word to the next.  Each word then goes through the library once
-    and is remembered while it is in use.  Words of ASCII letters skip the library's
-    search for places to cut, as they have none.
+    reaches from a word to the next, or from a word's last letter to the marks after
+    it.  Arrow then finds the different words of many texts, and each goes through the
+    library once and is remembered while it is in use.  Words of letters alone skip
+    the library's search for places to cut, as they have none.
     """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task a core
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-        self.size = 0
+        self.words, self.ids = pa.array([], pa.string()), _as_lists([])
+        self.used = np.array([], np.int64)  # the call that last met each word
+        self.calls = 0
+        self.by_word = self._is_by_word()
+
+    def _is_by_word(self) -> bool:
         added = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
-        blank, letters, *parts = self._encode([" \t\n\r\v\f", _LETTERS, "a, b. c", "a", ",", "b", ".", "c"])
-        apart = blank == b"" and parts[0] == b"".join(parts[1:]) and not any(c.isspace() or c in ".," for c in added)
-        self.marks = {b"": b"", b",": parts[2], b".": parts[4]}
-        self.by_word = apart and [*self._encode_letters([_LETTERS.encode()])] == [letters]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _encode_letters(self, words: list[bytes]) -> Iterator[bytes]:
-        """Ids of words of ASCII letters alone."""
-        text, normalizer = b" ".join(words).decode(), self.tokenizer.normalizer
-        found = [*map(self.tokenizer.model.tokenize, (normalizer.normalize_str(text) if normalizer else text).split(" "))]
-        return _pieces([token.id for tokens in found for token in tokens], np.cumsum([*map(len, found)]))
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Add words to the known ones.  When these are too many, they become the
-        older ones, which are forgotten next time unless they are used again."""
-        if self.size > _REMEMBERED // 2:
-            self.known, self.older, self.size = {}, self.known, 0
-        missing = words.difference(self.known)
-        added = {word: self.older[word] for word in missing.intersection(self.older)}
-        plain, stems, others = [], [], []
-        for word in missing.difference(self.older):
-            stem = word[:-1] if word.endswith((b".", b",")) else word
-            if stem.isalpha():  # of bytes: ASCII letters
-                plain.append(word)
-                stems.append(stem)
-            else:
-                others.append(word)
-        if plain:
-            added.update((word, ids + self.marks[word[len(stem) :]]) for word, stem, ids in zip(plain, stems, self._encode_letters(stems)))
-        if others:
-            # One call for all words; the library says which word each id belongs to.
-            found = self.tokenizer.encode([word.decode() for word in others], is_pretokenized=True, add_special_tokens=False)
-            ends = np.searchsorted(found.word_ids, np.arange(len(others)), side="right")
-            added.update(zip(others, _pieces(found.ids, ends)))
-        self.known.update(added)
-        self.size += 100 * len(added) + sum(map(len, added)) + sum(map(len, added.values()))
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of texts in UTF-8."""
+        if self.tokenizer.pre_tokenizer is None or any(c.isspace() or c in _MARKS for c in added):
+            return False
+        # How the model writes each letter, for example in lower case.
+        self.forms = {ord(c): "".join(self._parts(c)) for c in _LETTERS}
+        marks = [*_MARKS, _MARKS]
+        text = " \t\n\r\v\f".join(["", *(_LETTERS + some for some in marks), ""])
+        apart = self._parts(text) == [part for some in marks for part in (_LETTERS.translate(self.forms), some)]
+        return apart and [*self._encode_letters([_LETTERS])] == [self._encode(_LETTERS)]
+
+    def _parts(self, text: str) -> list[str]:
+        """The parts of a text that the model encodes one by one."""
+        normalizer = self.tokenizer.normalizer
+        return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+
+    def _encode(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_letters(self, words: list[str]) -> Iterator[list[int]]:
+        """Ids of words of ``_LETTERS`` alone."""
+        for tokens in map(self.tokenizer.model.tokenize, " ".join(words).translate(self.forms).split(" ")):
+            yield [token.id for token in tokens]
+
+    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
+        """Ids of different words.  Those not known are learned."""
+        at = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(at < 0)
+        plain = pc.match_substring_regex(words.take(pa.array(new)), f"^[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        for some, encode in (new[plain], self._encode_letters), (new[~plain], lambda others: map(self._encode, others)):
+            if len(some):
+                at[some] = len(self.words) + np.arange(len(some))
+                added = words.take(pa.array(some))
+                self.words = pa.concat_arrays([self.words, added])
+                self.ids = pa.concat_arrays([self.ids, _as_lists(encode(added.to_numpy(zero_copy_only=False).tolist()))])
+        self.calls += 1
+        self.used = np.append(self.used, np.zeros(len(new), np.int64))
+        self.used[at] = self.calls
+        found = self.ids.take(pa.array(at))
+        self._forget()
+        return found
+
+    def _forget(self) -> None:
+        """When the known words take too much memory, keep the half last met."""
+        if self.words.nbytes + self.ids.nbytes + self.used.nbytes > _REMEMBERED:
+            latest = np.argsort(-self.used, kind="stable")
+            sizes = 20 + pc.binary_length(self.words).to_numpy() + 4 * self.ids.value_lengths().to_numpy()
+            kept = latest[np.cumsum(sizes[latest]) <= _REMEMBERED // 2]
+            self.words, self.ids, self.used = self.words.take(pa.array(kept)), self.ids.take(pa.array(kept)), self.used[kept]
+
+    def encode(self, texts: pa.StringArray) -> pa.LargeListArray:
+        """The ids of each text."""
         if not self.by_word:
-            return self._encode([text.decode() for text in texts])
-        # Splitting bytes cuts at ASCII white space alone, which every such vocabulary drops.
-        words = [text.split() for text in texts]
-        self._learn(set().union(*words))
-        return [b"".join(map(self.known.__getitem__, one)) for one in words]
+            return _as_lists(map(self._encode, texts.to_pylist()))
+        # Both splits cut at ASCII white space alone, which every such vocabulary drops.
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        parts = pc.ascii_split_whitespace(pc.replace_substring_regex(words.dictionary, f"([{_LETTERS}])([{_MARKS}]+)$", r"\1 \2"))
+        coded = parts.flatten().dictionary_encode()
+        found = _joined(self._look_up(coded.dictionary).take(coded.indices), parts.offsets)
+        return _joined(found.take(words.indices), split.offsets)
 
 
 @lru_cache(maxsize=1)
@@ -127,24 +154,27 @@ def write_token_ids(docs: DataFrame, vocabulary: str, path: str, end_id: int | N
     """
     with open(vocabulary, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())  # as large as the vocabulary
-    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
     order = ["doc_id", F.xxhash64("text")]
     ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, total = _encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                piece = batch.slice(at, 500)
-                coded = [ids + end for ids in encoder.encode(piece.column("text").cast(pa.binary()).to_pylist())]
-                ends = np.cumsum([0, *(len(ids) // 4 for ids in coded)])
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), "<i4")))
+            passed = np.cumsum(pc.binary_length(batch.column("text")).to_numpy()) // _AT_ONCE
+            starts = np.flatnonzero(np.diff(passed, prepend=-1)).tolist()
+            for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
+                piece = batch.slice(start, stop - start)
+                found = encoder.encode(piece.column("text").cast(pa.string()))
+                ids, sizes = found.flatten().to_numpy(), found.value_lengths().to_numpy()
+                if end_id is not None:
+                    ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
+                ends = np.cumsum([0, *sizes])
                 columns = [
-                    pa.array(np.full(len(coded), part, np.int32)),
+                    pa.array(np.full(len(sizes), part, np.int32)),
                     piece.column("doc_id"),
                     pa.array(total + ends[:-1]),
-                    pa.array(np.diff(ends).astype(np.int32)),
-                    ids,
+                    pa.array(sizes.astype(np.int32)),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
                 ]
                 total += int(ends[-1])
                 yield pa.RecordBatch.from_arrays(columns, names=["file", "doc_id", "start_in_file", "n_tokens", "ids"])

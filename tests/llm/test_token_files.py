@@ -5,6 +5,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +40,28 @@ def test_files_give_the_ids_of_the_library(spark, docs, workdir, name):
     assert all(sums[r["doc_id"]] == zlib.crc32(np.array(r["ids"], "<u4")) for r in rows)
 
 
+def test_each_word_is_encoded_once_whatever_marks_follow():
+    with open(_vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    assert encoder.by_word
+    encoder.encode(pa.array(["tea, tea. tea!!", "tea *** café; café"]))
+    encoder.encode(pa.array(["café, tea!!"]))
+    assert sorted(encoder.words.to_pylist()) == sorted(["tea", "café", ",", ".", "!!", "***", ";"])
+
+
+@pytest.mark.parametrize("remembered", [0, 300, 40 << 20])
+def test_words_with_marks_have_the_ids_of_the_library(monkeypatch, remembered):
+    monkeypatch.setattr(token_files, "_REMEMBERED", remembered)
+    # Made up for this test: marks, accents and scripts where a wrong cut would show.
+    texts = ["«x». y", "e.\u0301 e\u0301. T\u0308", "don't. dogs' l'eau.'s a..'", "ÀÉß. Σ. ΑΣ. œuf, ½. 12. ǅ.", "İ. ªµº. µ,", "...", "", " a\x00. ", "漢字. x_. x-."]
+    path = _vocabulary("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    library = Tokenizer.from_file(path)
+    for some in texts, texts[::-1], texts[:4], [""]:
+        assert encoder.encode(pa.array(some)).to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in some]
+
+
 def test_layout_allows_selective_reads(spark, workdir):
     path = os.path.join(workdir, "tokens")
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("one two"), "id").alias("text"))
